@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import baskets as basket_ops
 from tillwise.operators import splits
 from tillwise.plans import common
+from tillwise.plans.sales import BASKET_LINES_SQL, CLEAN_SALES_SQL, CUSTOMER_INTERACTIONS_SQL, RECENT_INTERACTIONS_SQL
 
 
 def split_interaction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +50,26 @@ def split_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     built = basket_ops.build_baskets(common.basket_lines(spark, tables_dir))
     side = splits.customer_side(F.col("contact_id"), (0.9, 0.1), 5)
     return built.select(side.alias("side"), *built.columns)
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of what these jobs return, over views named after the tables.
+
+_SIDE_SQL = "CASE WHEN ('0x' || substr(md5('5:' || CAST(contact_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < 0.9 THEN 'train' ELSE 'validation' END"
+SPLIT_CUSTOMERS_SQL = f"SELECT contact_id, {_SIDE_SQL} AS side FROM (SELECT DISTINCT contact_id FROM ({CLEAN_SALES_SQL}) c) d"
+CUSTOMER_SPLIT_SALES_SQL = f"SELECT *, {_SIDE_SQL} AS side FROM ({BASKET_LINES_SQL}) b"
+SPLIT_SIZES_SQL = f"SELECT side, count(DISTINCT contact_id) AS customers, count(*) AS rows FROM ({CUSTOMER_SPLIT_SALES_SQL}) s GROUP BY side"
+PURCHASE_HISTORY_SQL = (
+    "SELECT user_id, list(item_id ORDER BY item_id) AS items, CAST(count(*) AS INTEGER) AS n_items "
+    f"FROM ({CUSTOMER_INTERACTIONS_SQL}) i GROUP BY user_id"
+)
+RECENT_PURCHASE_HISTORY_SQL = (
+    "SELECT user_id, list(item_id ORDER BY item_id) AS items, CAST(count(*) AS INTEGER) AS n_items "
+    f"FROM ({RECENT_INTERACTIONS_SQL}) i GROUP BY user_id"
+)
+BUILD_BASKETS_SQL = (
+    "SELECT order_id, sale_date, shop_id, contact_id, list(product_id ORDER BY md5(order_id || ':' || product_id), product_id) AS products, "
+    "CAST(count(*) AS INTEGER) AS n_products FROM (SELECT *, strftime(sale_date, '%Y-%m-%d') || '_' || CAST(shop_id AS VARCHAR) || '_' || "
+    f"CAST(contact_id AS VARCHAR) AS order_id FROM ({BASKET_LINES_SQL}) b) k GROUP BY order_id, sale_date, shop_id, contact_id"
+)
+SPLIT_BASKETS_SQL = f"SELECT {_SIDE_SQL} AS side, * FROM ({BUILD_BASKETS_SQL}) b"

@@ -11,6 +11,9 @@ from tillwise.operators.catalog import attach_names
 from tillwise.operators.recommend import ranked_lists, recommend, recommend_for
 from tillwise.operators.recommend import score_pairs as score_op
 from tillwise.plans import common
+from tillwise.plans.baskets import RECENT_PURCHASE_HISTORY_SQL
+from tillwise.plans.catalog import PRODUCT_NAMES_SQL
+from tillwise.plans.sales import CLEAN_SALES_SQL, CUSTOMER_INTERACTIONS_SQL, RECENT_INTERACTIONS_SQL
 from tillwise.sources.storage import publish_table, read_published, work_path
 
 
@@ -94,3 +97,73 @@ def popularity_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFra
     history = purchase_history(common.recent_interactions(spark, tables_dir))
     offered = history.select(offer.alias("predicted"), F.col("items").alias("relevant"))
     return metrics.ranking_metrics(offered, "predicted", "relevant", 5)
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of what these jobs return, over views named after the tables.
+
+_DOT = "list_dot_product(CAST(c.features AS DOUBLE[]), CAST(p.features AS DOUBLE[]))"
+_REQUESTED = "WHERE c.contact_id IN (SELECT contact_id FROM till_requests WHERE contact_id IS NOT NULL)"
+
+
+def _top_sql(where: str, n: int) -> str:
+    return (
+        "SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (SELECT c.contact_id AS user_id, "
+        f"p.product_id AS item_id, {_DOT} AS score, row_number() OVER (PARTITION BY c.contact_id ORDER BY round({_DOT}, 6) DESC, "
+        f"p.product_id) AS rank FROM customer_factors c CROSS JOIN product_factors p {where}) t WHERE rank <= {n}"
+    )
+
+
+def ranking_sql(source: str, predicted: str, relevant: str) -> str:
+    """Mean precision@5, NDCG@5 and MAP over the rows of `source`, one row per metric."""
+    hit = "list_contains(l, x)"
+    prec = f"CASE WHEN len(l) > 0 THEN len(list_filter({predicted}[1:5], lambda x: {hit})) / 5.0 ELSE 0.0 END"
+    dcg = f"coalesce(list_sum(list_transform({predicted}[1:5], lambda x, i: CASE WHEN {hit} THEN 1.0 / log2(i + 1) ELSE 0.0 END)), 0.0)"
+    idcg = "list_sum(list_transform(generate_series(1, least(len(l), 5)), lambda i: 1.0 / log2(i + 1)))"
+    ndcg = f"CASE WHEN len(l) > 0 THEN {dcg} / {idcg} ELSE 0.0 END"
+    upto = f"len(list_filter({predicted}[1:i], lambda y: list_contains(l, y)))"
+    ap_sum = f"coalesce(list_sum(list_transform({predicted}, lambda x, i: CASE WHEN {hit} THEN {upto} / i ELSE 0.0 END)), 0.0)"
+    ap = f"CASE WHEN len(l) > 0 THEN {ap_sum} / len(l) ELSE 0.0 END"
+    return (
+        f"WITH s AS (SELECT *, list_distinct({relevant}) AS l FROM ({source}) src), "
+        f"a AS (SELECT avg({prec}) AS p, avg({ndcg}) AS n, avg({ap}) AS m FROM s) "
+        "SELECT 'precision_at_5' AS metric, p AS value FROM a UNION ALL SELECT 'ndcg_at_5', n FROM a UNION ALL SELECT 'map', m FROM a"
+    )
+
+
+SCORE_PAIRS_SQL = (
+    f"SELECT i.sale_date_date, i.user_id, i.item_id, i.quantity, {_DOT} AS prediction FROM ({CUSTOMER_INTERACTIONS_SQL}) i "
+    "JOIN customer_factors c ON i.user_id = c.contact_id JOIN product_factors p ON i.item_id = p.product_id"
+)
+RMSE_RECENT_WEEKS_SQL = (
+    f"SELECT sqrt(avg(power(i.quantity - {_DOT}, 2))) AS rmse, count(*) AS n FROM ({RECENT_INTERACTIONS_SQL}) i "
+    "JOIN customer_factors c ON i.user_id = c.contact_id JOIN product_factors p ON i.item_id = p.product_id WHERE i.quantity IS NOT NULL"
+)
+RECOMMEND_ALL_CUSTOMERS_SQL = _top_sql("", 5)
+RECOMMEND_FOR_REQUESTED_CUSTOMERS_SQL = _top_sql(_REQUESTED, 3)
+RECOMMEND_WITH_NAMES_SQL = (
+    f"SELECT r.user_id, r.rank, r.item_id, n.name, r.score FROM ({RECOMMEND_FOR_REQUESTED_CUSTOMERS_SQL}) r "
+    f"JOIN ({PRODUCT_NAMES_SQL}) n ON r.item_id = n.product_id"
+)
+NAMED_TOP3_ALL_CUSTOMERS_SQL = (
+    f"SELECT r.user_id, r.rank, r.item_id, n.name, r.score FROM ({_top_sql('', 3)}) r "
+    f"LEFT JOIN ({PRODUCT_NAMES_SQL}) n ON r.item_id = n.product_id"
+)
+ALIGN_HISTORY_WITH_RECS_SQL = (
+    f"SELECT h.user_id, h.items AS actual, r.recommended FROM ({RECENT_PURCHASE_HISTORY_SQL}) h JOIN "
+    f"(SELECT user_id, list(item_id ORDER BY rank) AS recommended FROM ({RECOMMEND_ALL_CUSTOMERS_SQL}) x GROUP BY user_id) r "
+    "ON h.user_id = r.user_id"
+)
+RANKING_METRICS_SQL = ranking_sql(ALIGN_HISTORY_WITH_RECS_SQL, "recommended", "actual")
+RANKING_METRICS_REFERENCE_ORDER_SQL = ranking_sql(ALIGN_HISTORY_WITH_RECS_SQL, "actual", "recommended")
+EVALUATION_REPORT_SQL = (
+    f"SELECT 'rmse' AS metric, round(rmse, 5) AS value FROM ({RMSE_RECENT_WEEKS_SQL}) e UNION ALL "
+    f"SELECT metric, round(value, 5) FROM ({RANKING_METRICS_SQL}) r"
+)
+_MOST_BOUGHT_LIST = (
+    f"(SELECT list(product_id ORDER BY lines DESC, product_id) FROM (SELECT product_id, count(*) AS lines FROM ({CLEAN_SALES_SQL}) c "
+    "GROUP BY product_id ORDER BY lines DESC, product_id LIMIT 5) t)"
+)
+POPULARITY_BASELINE_METRICS_SQL = ranking_sql(
+    f"SELECT {_MOST_BOUGHT_LIST} AS predicted, items AS relevant FROM ({RECENT_PURCHASE_HISTORY_SQL}) h", "predicted", "relevant"
+)

@@ -10,6 +10,8 @@ from tillwise.operators.recommend import recommend_for
 from tillwise.operators.similarity import similar_products as similar_op
 from tillwise.operators.similarity import usable_vectors
 from tillwise.plans import common
+from tillwise.plans.catalog import PRODUCT_NAMES_SQL
+from tillwise.plans.recommendations import RECOMMEND_FOR_REQUESTED_CUSTOMERS_SQL
 
 
 def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +74,50 @@ def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         return rows.select("request_id", F.lit(source).alias("source"), reason.alias("reason")).filter(F.col("reason").isNotNull())
 
     return reasons("customer", "contact_id", known_customers).unionByName(reasons("product", "product_id", known_products))
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of what these jobs return, over views named after the tables.
+
+_USABLE = (
+    "SELECT TRY_CAST(product_id AS BIGINT) AS id, vector FROM product_vectors WHERE TRY_CAST(product_id AS BIGINT) IS NOT NULL "
+    "AND list_max(list_transform(vector, lambda x: abs(x))) > 0"
+)
+_SCANNED = "WHERE q.id IN (SELECT product_id FROM till_requests WHERE product_id IS NOT NULL)"
+
+
+def _similar_sql(where: str, n: int) -> str:
+    cos = "list_cosine_similarity(q.vector, c.vector)"
+    return (
+        "SELECT query_id, CAST(rank AS INTEGER) AS rank, product_id, similarity FROM (SELECT q.id AS query_id, c.id AS product_id, "
+        f"{cos} AS similarity, row_number() OVER (PARTITION BY q.id ORDER BY round({cos}, 6) DESC, c.id) AS rank "
+        f"FROM ({_USABLE}) q JOIN ({_USABLE}) c ON q.id <> c.id {where}) t WHERE rank <= {n}"
+    )
+
+
+SIMILAR_PRODUCTS_SQL = _similar_sql(_SCANNED, 5)
+SIMILAR_PRODUCTS_WITH_NAMES_SQL = (
+    f"SELECT s.query_id, s.rank, s.product_id, n.name, round(s.similarity, 6) AS similarity FROM ({SIMILAR_PRODUCTS_SQL}) s "
+    f"JOIN ({PRODUCT_NAMES_SQL}) n ON s.product_id = n.product_id"
+)
+RELATED_PRODUCTS_ALL_SQL = _similar_sql("", 5)
+TILL_RECOMMENDATIONS_SQL = (
+    "WITH cust AS (SELECT r.request_id, 'customer' AS source, t.rank, t.item_id AS product_id, t.score FROM till_requests r "
+    f"JOIN ({RECOMMEND_FOR_REQUESTED_CUSTOMERS_SQL}) t ON r.contact_id = t.user_id), "
+    "prod AS (SELECT r.request_id, 'product' AS source, s.rank, s.product_id, s.similarity AS score FROM till_requests r "
+    f"JOIN ({_similar_sql(_SCANNED, 3)}) s ON r.product_id = s.query_id) "
+    "SELECT x.request_id, x.source, x.rank, x.product_id, n.name, x.score FROM (SELECT * FROM cust UNION ALL SELECT * FROM prod) x "
+    f"JOIN ({PRODUCT_NAMES_SQL}) n ON x.product_id = n.product_id"
+)
+UNANSWERED_REQUESTS_SQL = (
+    f"WITH ans AS (SELECT DISTINCT request_id, source FROM ({TILL_RECOMMENDATIONS_SQL}) t), "
+    "c AS (SELECT request_id, 'customer' AS source, CASE WHEN contact_id IS NULL THEN 'missing_id' "
+    "WHEN NOT EXISTS (SELECT 1 FROM customer_factors f WHERE f.contact_id = r.contact_id) THEN 'not_in_model' "
+    "WHEN NOT EXISTS (SELECT 1 FROM ans a WHERE a.request_id = r.request_id AND a.source = 'customer') THEN 'no_named_result' END AS reason "
+    "FROM till_requests r), "
+    "p AS (SELECT request_id, 'product' AS source, CASE WHEN product_id IS NULL THEN 'missing_id' "
+    f"WHEN NOT EXISTS (SELECT 1 FROM ({_USABLE}) u WHERE u.id = r.product_id) THEN 'not_in_model' "
+    "WHEN NOT EXISTS (SELECT 1 FROM ans a WHERE a.request_id = r.request_id AND a.source = 'product') THEN 'no_named_result' END AS reason "
+    "FROM till_requests r) "
+    "SELECT * FROM c WHERE reason IS NOT NULL UNION ALL SELECT * FROM p WHERE reason IS NOT NULL"
+)
