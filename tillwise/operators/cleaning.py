@@ -55,10 +55,13 @@ def _not_sentinel(value: int = -1) -> F.Column:
     return cond
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """Typed, validated sales lines; rejects and -1 drops removed, repeats kept."""
+def clean_sales(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, validated sales lines; rejects and -1 drops removed, repeats kept.
+
+    Columns named in `carry` (such as a line key) are passed through unchanged."""
     df = _parsed(raw)
-    return df.filter(_parses() & _not_sentinel()).select(*[F.col(f"_p_{c}").alias(c) for c in RAW_SALES_COLUMNS])
+    typed = [F.col(f"_p_{c}").alias(c) for c in RAW_SALES_COLUMNS]
+    return df.filter(_parses() & _not_sentinel()).select(*typed, *carry)
 
 
 def sales_rejects(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ ties, broken by the smaller candidate id.
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -102,10 +101,42 @@ def _scorer(k: int, measure: str, exclude_self: bool):
     return run
 
 
-def _blocks(df: DataFrame, n_blocks: int, name: str, sort: bool) -> DataFrame:
-    entry = F.struct(F.col("id").alias("id"), F.col("vec").alias("vec"))
-    grouped = df.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias(name)).agg(F.collect_list(entry).alias("b"))
-    return grouped.select(name, (F.array_sort("b") if sort else F.col("b")).alias("b"))
+def _route_blocks(df: DataFrame, block: int, name: str, sort: bool) -> DataFrame:
+    """Pack rows into blocks of about `block` rows within each route.
+
+    Per-route sizes come from a small aggregate (one row per route)."""
+    sizes = df.groupBy("route").agg(F.count(F.lit(1)).alias("_n"))
+    sized = df.join(sizes, "route")
+    subs = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block))).cast("long")
+    keyed = sized.select("route", F.pmod(F.xxhash64("id"), subs).alias(name), F.struct("id", "vec").alias("e"))
+    grouped = keyed.groupBy("route", name).agg(F.collect_list("e").alias("b"))
+    return grouped.select("route", (F.array_sort("b") if sort else F.col("b")).alias("b"))
+
+
+def top_k_routed(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    measure: str = DOT,
+    exclude_self: bool = False,
+    query_block: int = QUERY_BLOCK,
+    candidate_block: int = CANDIDATE_BLOCK,
+    broadcast_candidates: bool = False,
+) -> DataFrame:
+    """Best k per query among the candidates sharing one of its routes.
+
+    Both sides carry a `route` column (an int); a query may appear under several routes.
+    Blocks are formed per route and joined on it, so only same-route pairs are scored.
+    """
+    cb = _route_blocks(candidates, candidate_block, "_cb", sort=True).withColumnRenamed("b", "c")
+    qb = _route_blocks(queries, query_block, "_qb", sort=False).withColumnRenamed("b", "q")
+    if broadcast_candidates:
+        cb = F.broadcast(cb)
+    pairs = qb.join(cb, "route").select("q", "c")
+    scored = pairs.mapInArrow(_scorer(k, measure, exclude_self), _OUT)
+    best = Window.partitionBy("query_id").orderBy(F.col("skey").desc(), F.col("item_id").asc())
+    merged = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return merged.select("query_id", "rank", "item_id", "score")
 
 
 def top_k(
@@ -121,24 +152,18 @@ def top_k(
 
     `queries` and `candidates` have columns id (bigint, unique) and vec (array of
     float or double, one length per table). Rank runs 1..k, best first; fewer rows
-    when fewer candidates exist.
+    when fewer candidates exist. Every query meets every candidate (one route).
     """
-    spark = queries.sparkSession
-    n_c = candidates.count()
-    n_q = queries.count()
-    if n_c == 0 or n_q == 0:
-        return spark.createDataFrame([], "query_id long, rank int, item_id long, score double")
-    n_cb = max(1, math.ceil(n_c / candidate_block))
-    n_qb = max(1, math.ceil(n_q / query_block))
-    cb = _blocks(candidates, n_cb, "cblock", sort=True).withColumnRenamed("b", "c")
-    qb = _blocks(queries, n_qb, "qblock", sort=False).withColumnRenamed("b", "q")
-    qb = qb.select("q", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1))).alias("cblock"))
-    dim = candidates.select(F.max(F.size("vec"))).first()[0] or 1
-    if n_c * dim * 8 <= BROADCAST_BYTES:
-        cb = F.broadcast(cb)
-    pairs = qb.join(cb, "cblock").select("q", "c")
-    scored = pairs.mapInArrow(_scorer(k, measure, exclude_self), _OUT)
-    if n_cb > 1:
-        best = Window.partitionBy("query_id").orderBy(F.col("skey").desc(), F.col("item_id").asc())
-        scored = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return scored.select("query_id", "rank", "item_id", "score")
+    stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
+    small = (stats["n"] or 0) * (stats["d"] or 1) * 8 <= BROADCAST_BYTES
+    one_route = F.lit(0).alias("route")
+    return top_k_routed(
+        queries.select("id", "vec", one_route),
+        candidates.select("id", "vec", one_route),
+        k,
+        measure,
+        exclude_self,
+        query_block,
+        candidate_block,
+        broadcast_candidates=small,
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.catalog import attach_names
 from tillwise.operators.recommend import recommend_for
+from tillwise.operators.similarity import approx_similar_products as approx_op
 from tillwise.operators.similarity import similar_products as similar_op
 from tillwise.operators.similarity import usable_vectors
 from tillwise.plans import common
@@ -29,6 +30,11 @@ def related_products_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_op(common.table(spark, tables_dir, "product_vectors"), None, 5)
 
 
+def approx_similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate five nearest products for the whole vocabulary (inverted-file search)."""
+    return approx_op(common.table(spark, tables_dir, "product_vectors"), 5)
+
+
 def till_recommendations(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Two separate named lists per request: for the customer and for the scanned product.
 

@@ -32,25 +32,25 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tillwise-work/{name}-{uuid.uuid4().hex}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
+def touch(spark: SparkSession, path: str) -> None:
+    fs, jpath = filesystem(spark, path)
     fs.create(jpath, False).close()
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version names under a root, oldest first."""
-    fs, jpath = _fs(spark, f"{root.rstrip('/')}/{_COMMITS}")
+    fs, jpath = filesystem(spark, f"{root.rstrip('/')}/{_COMMITS}")
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
@@ -64,7 +64,7 @@ def new_version(spark: SparkSession, root: str, overwrite: bool) -> str:
 
 
 def commit_version(spark: SparkSession, root: str, version: str) -> None:
-    _touch(spark, f"{root.rstrip('/')}/{_COMMITS}/{version}")
+    touch(spark, f"{root.rstrip('/')}/{_COMMITS}/{version}")
 
 
 def latest_version_path(spark: SparkSession, root: str) -> str:
