@@ -3,7 +3,8 @@
 An export file is identified by a fingerprint of its content (an order-independent sum
 of row hashes, including the exporter's row number, which restarts in every file), so
 the same export delivered again, under any file name, has the same identity. Clean
-lines are stored with (export_id, export_row) as their key and committed once per
+lines are stored with their export id and exporter row number (for tracing; the row
+number alone is not unique, as an export may repeat a line) and are committed once per
 export: merging an export that is already in the table changes nothing.
 """
 
