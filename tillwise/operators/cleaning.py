@@ -23,12 +23,18 @@ _REASON = "_reason"
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
-    """Raw columns plus typed `_p_<name>` columns and a `_qblank` flag."""
+    """Raw columns plus typed `_p_<name>` columns and a `_qblank` flag.
+
+    The row is rebuilt through a one-element `inline`, so the filters that follow read
+    the parsed values instead of having every parse expression copied into them by
+    the optimizer; each field is parsed exactly once per row.
+    """
     parsed = [parse_sale_time(F.col("sale_date_date")).alias("_p_sale_date_date")]
     parsed += [parse_id(F.col(c)).alias(f"_p_{c}") for c in ID_COLUMNS]
     parsed.append(parse_quantity(F.col("quantity")).alias("_p_quantity"))
     parsed.append(quantity_is_blank(F.col("quantity")).alias("_qblank"))
-    return raw.select("*", *parsed)
+    row = F.struct(*[F.col(c) for c in raw.columns], *parsed)
+    return raw.select(F.inline(F.array(row)))
 
 
 def _parses() -> F.Column:

@@ -49,7 +49,19 @@ def read_raw_sales(
         df = spark.read.schema(T.StructType(wanted)).parquet(path)
     else:
         df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in wanted])
+    return spread_small_scan(df.select(*[F.col(f.name).cast(f.dataType) for f in wanted]))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Parsing is the costly step and a scan cannot split a Parquet row group, so an
+    export of a few large row groups would be parsed by a few tasks. When the scan has
+    fewer partitions than the cluster has cores, its (necessarily small) input is spread
+    round-robin over all cores first; a large export already yields enough splits and
+    is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def raw_sales_from(df: DataFrame, keep_row_number: bool = False) -> DataFrame:
