@@ -34,7 +34,7 @@ def export_fingerprints(raw: DataFrame) -> DataFrame:
 
 def upsert_export(spark: SparkSession, export_path: str, table_root: str) -> list[str]:
     """Merge every file of an export into the table; returns the export ids written."""
-    raw = read_raw_sales(spark, export_path, keep_row_number=True).withColumn("_file", F.input_file_name())
+    raw = read_raw_sales(spark, export_path, keep_row_number=True, source_file="_file")
     ids = export_fingerprints(raw).collect()  # one row per export file
     known = committed(spark, table_root)
     written = []

@@ -33,12 +33,13 @@ def check_header(columns: list[str]) -> None:
 
 
 def read_raw_sales(
-    spark: SparkSession, path: str, fmt: str = "parquet", keep_row_number: bool = False
+    spark: SparkSession, path: str, fmt: str = "parquet", keep_row_number: bool = False, source_file: str | None = None
 ) -> DataFrame:
     """The eight raw columns as text, repeats and nulls kept; extra columns ignored.
 
     With `keep_row_number`, the exporter's row number column is kept too (when present),
-    as cleaning uses it to label rejected lines.
+    as cleaning uses it to label rejected lines. With `source_file`, a column of that
+    name holds each line's file path (taken at the scan, before any shuffle).
     """
     columns = _header(spark, path, fmt)
     check_header(columns)
@@ -49,7 +50,10 @@ def read_raw_sales(
         df = spark.read.schema(T.StructType(wanted)).parquet(path)
     else:
         df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return spread_small_scan(df.select(*[F.col(f.name).cast(f.dataType) for f in wanted]))
+    cols = [F.col(f.name).cast(f.dataType) for f in wanted]
+    if source_file:
+        cols.append(F.col("_metadata.file_path").alias(source_file))
+    return spread_small_scan(df.select(*cols))
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
