@@ -32,10 +32,10 @@ def test_top_k_matches_brute_force_across_blocks(spark):
     c = [(i, v) for i, v in c if any(v)]
     qdf = spark.createDataFrame(q, "id long, vec array<double>")
     cdf = spark.createDataFrame(c, "id long, vec array<double>")
-    for measure, excl in ((DOT, False), (COSINE, True)):
+    for measure, excl, limit in ((DOT, False, 0), (COSINE, True, 0), (DOT, False, 1 << 20), (COSINE, True, 1 << 20)):
         qq = [(i, v) for i, v in q if any(v)] if measure == COSINE else q
         qd = qdf.filter(F.exists("vec", lambda x: x != 0)) if measure == COSINE else qdf
-        got = sorted(tuple(r) for r in top_k(qd, cdf, 4, measure, excl, query_block=5, candidate_block=7).collect())
+        got = sorted(tuple(r) for r in top_k(qd, cdf, 4, measure, excl, 5, 7, broadcast_limit=limit).collect())
         want = _brute(qq, c, 4, measure, excl)
         assert [g[:3] for g in got] == [w[:3] for w in want]
         assert np.allclose([g[3] for g in got], [w[3] for w in want])

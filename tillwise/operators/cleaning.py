@@ -61,22 +61,39 @@ def _not_sentinel(value: int = -1) -> F.Column:
     return cond
 
 
+def _clean_of(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    typed = [F.col(f"_p_{c}").alias(c) for c in RAW_SALES_COLUMNS]
+    return df.filter(_parses() & _not_sentinel()).select(*typed, *carry)
+
+
+def _rejects_of(df: DataFrame) -> DataFrame:
+    row_number = F.col(EXPORT_ROW_COLUMN) if EXPORT_ROW_COLUMN in df.columns else F.lit(None).cast("bigint")
+    return df.filter(~_parses()).select(*RAW_SALES_COLUMNS, row_number.alias(EXPORT_ROW_COLUMN), _first_failure().alias("reason"))
+
+
 def clean_sales(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed, validated sales lines; rejects and -1 drops removed, repeats kept.
 
     Columns named in `carry` (such as a line key) are passed through unchanged."""
-    df = _parsed(raw)
-    typed = [F.col(f"_p_{c}").alias(c) for c in RAW_SALES_COLUMNS]
-    return df.filter(_parses() & _not_sentinel()).select(*typed, *carry)
+    return _clean_of(_parsed(raw), carry)
 
 
 def sales_rejects(raw: DataFrame) -> DataFrame:
     """Raw lines that cannot be parsed, unchanged, with the first failing column as reason."""
-    df = _parsed(raw)
-    row_number = F.col(EXPORT_ROW_COLUMN) if EXPORT_ROW_COLUMN in raw.columns else F.lit(None).cast("bigint")
-    return df.filter(~_parses()).select(
-        *RAW_SALES_COLUMNS, row_number.alias(EXPORT_ROW_COLUMN), _first_failure().alias("reason")
-    )
+    return _rejects_of(_parsed(raw))
+
+
+def parsed_sales(raw: DataFrame) -> DataFrame:
+    """The parsed form both outputs derive from; persist it to write both in one parse."""
+    return _parsed(raw)
+
+
+def clean_of_parsed(parsed: DataFrame) -> DataFrame:
+    return _clean_of(parsed)
+
+
+def rejects_of_parsed(parsed: DataFrame) -> DataFrame:
+    return _rejects_of(parsed)
 
 
 def sentinel_drops(raw: DataFrame) -> DataFrame:

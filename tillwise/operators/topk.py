@@ -7,8 +7,9 @@ block meets each candidate block once through an equi-join on the candidate bloc
 the pair is scored as one matrix product inside an Arrow task, and only the k best per
 query leave the task. A window then keeps the k best per query across candidate blocks.
 
-The candidate blocks are broadcast only when their total size, measured by a count
-against a byte limit, is small; otherwise both sides are shuffled on the block id.
+When the candidates are small (their count times the vector length, checked against a
+byte limit), they are broadcast once instead and every query partition is scored in
+place; otherwise both sides are blocked and shuffled on the block id.
 
 Ranking: scores are computed in double; scores equal when rounded to 6 places are
 ties, broken by the smaller candidate id.
@@ -139,6 +140,30 @@ def top_k_routed(
     return merged.select("query_id", "rank", "item_id", "score")
 
 
+def _broadcast_scorer(cands, k: int, measure: str, exclude_self: bool):
+    """Score Arrow batches of queries against broadcast candidates, in row chunks sized
+    so that one chunk's score matrix stays near 32 MB."""
+
+    def run(batches):
+        c_ids, c = cands.value
+        chunk = max(1, 4_000_000 // max(1, len(c_ids)))
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
+            vec = batch.column("vec").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            q = vec.reshape(n, vec.size // n)
+            for start in range(0, n, chunk):
+                qi, ci, sc, sk, r = _block_top_k(ids[start : start + chunk], q[start : start + chunk], c_ids, c, k, measure, exclude_self)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(qi), pa.array(ci), pa.array(sc), pa.array(sk), pa.array(r)],
+                    names=["query_id", "item_id", "score", "skey", "rank"],
+                )
+
+    return run
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -147,15 +172,28 @@ def top_k(
     exclude_self: bool = False,
     query_block: int = QUERY_BLOCK,
     candidate_block: int = CANDIDATE_BLOCK,
+    broadcast_limit: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Best k candidates per query: (query_id, rank, item_id, score).
 
     `queries` and `candidates` have columns id (bigint, unique) and vec (array of
     float or double, one length per table). Rank runs 1..k, best first; fewer rows
-    when fewer candidates exist. Every query meets every candidate (one route).
+    when fewer candidates exist. Every query meets every candidate.
+
+    When the candidates' vector data is below `broadcast_limit` bytes (checked with a count),
+    they are broadcast once and each query partition is scored where it lies: no
+    shuffle at all. Otherwise both sides are blocked and joined (see top_k_routed).
     """
     stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
-    small = (stats["n"] or 0) * (stats["d"] or 1) * 8 <= BROADCAST_BYTES
+    if (stats["n"] or 0) * (stats["d"] or 1) * 8 <= broadcast_limit:
+        spark = queries.sparkSession
+        rows = candidates.orderBy("id").collect()  # bounded by the size check above
+        c_ids = np.array([r["id"] for r in rows], dtype=np.int64)
+        c = np.array([r["vec"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
+        cands = spark.sparkContext.broadcast((c_ids, c))
+        q = queries.select("id", F.col("vec").cast("array<double>").alias("vec"))
+        scored = q.mapInArrow(_broadcast_scorer(cands, k, measure, exclude_self), _OUT)
+        return scored.select("query_id", "rank", "item_id", "score")
     one_route = F.lit(0).alias("route")
     return top_k_routed(
         queries.select("id", "vec", one_route),
@@ -165,5 +203,4 @@ def top_k(
         exclude_self,
         query_block,
         candidate_block,
-        broadcast_candidates=small,
     )
