@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tillwise.operators.partitioning import spread_small
+
 # The scoring code runs in executors' Python workers; ship it by value so the
 # workers need numpy and pyarrow, but not this package, installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -191,7 +193,7 @@ def top_k(
         c_ids = np.array([r["id"] for r in rows], dtype=np.int64)
         c = np.array([r["vec"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
         cands = spark.sparkContext.broadcast((c_ids, c))
-        q = queries.select("id", F.col("vec").cast("array<double>").alias("vec"))
+        q = spread_small(queries.select("id", F.col("vec").cast("array<double>").alias("vec")))
         scored = q.mapInArrow(_broadcast_scorer(cands, k, measure, exclude_self), _OUT)
         return scored.select("query_id", "rank", "item_id", "score")
     one_route = F.lit(0).alias("route")

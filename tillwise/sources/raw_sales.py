@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.operators.partitioning import spread_small
 from tillwise.sources.schemas import EXPORT_ROW_COLUMN, RAW_SALES, RAW_SALES_COLUMNS
 
 
@@ -53,25 +54,4 @@ def read_raw_sales(
     cols = [F.col(f.name).cast(f.dataType) for f in wanted]
     if source_file:
         cols.append(F.col("_metadata.file_path").alias(source_file))
-    return spread_small_scan(df.select(*cols))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Parsing is the costly step and a scan cannot split a Parquet row group, so an
-    export of a few large row groups would be parsed by a few tasks. When the scan has
-    fewer partitions than the cluster has cores, its (necessarily small) input is spread
-    round-robin over all cores first; a large export already yields enough splits and
-    is left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def raw_sales_from(df: DataFrame, keep_row_number: bool = False) -> DataFrame:
-    """The same projection for an export that is already a DataFrame (e.g. a stream)."""
-    check_header(df.columns)
-    cols = [F.col(c).cast("string") for c in RAW_SALES_COLUMNS]
-    if keep_row_number and EXPORT_ROW_COLUMN in df.columns:
-        cols.append(F.col(EXPORT_ROW_COLUMN).cast("bigint"))
-    return df.select(*cols)
+    return spread_small(df.select(*cols))
