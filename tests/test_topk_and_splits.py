@@ -56,6 +56,9 @@ def test_row_split_is_partition_independent_and_complete(spark):
     assert a.drop("side").exceptAll(df).count() == 0 and df.exceptAll(a.drop("side")).count() == 0
     share = a.filter(F.col("side") == "test").count() / a.count()
     assert abs(share - 0.1) <= 0.01
+    # Small chunks force heavily repeated rows through the spread-out expansion.
+    c = split_rows(df.repartition(5), chunk=7)
+    assert c.exceptAll(a).count() == 0 and a.exceptAll(c).count() == 0
 
 
 def test_customer_split_is_consistent(spark):
