@@ -12,6 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.sources.storage import filesystem, touch
 
@@ -30,17 +32,34 @@ def committed(spark: SparkSession, root: str) -> dict[str, str]:
     return out
 
 
-def write_once(df: DataFrame, root: str, key: str) -> bool:
-    """Write df as the output for key unless key is already committed; True if written."""
+def write_once(df: DataFrame, root: str, key: str, partition_by: list[str] | None = None) -> bool:
+    """Write df as the output for key unless key is already committed; True if written.
+
+    With `partition_by`, all attempts share one partitioned folder (`root/data`), each
+    under its own `_attempt=<folder>` partition, so readers can prune by partition."""
     spark = df.sparkSession
     if key in committed(spark, root):
         return False
     folder = f"{key}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{root}/data/{folder}")
+    if partition_by:
+        tagged = df.withColumn("_attempt", F.lit(folder))
+        tagged.write.mode("append").partitionBy(*partition_by, "_attempt").parquet(f"{root}/data")
+    else:
+        df.write.mode("errorifexists").parquet(f"{root}/data/{folder}")
     touch(spark, f"{root}/_commits/{key}{_SEP}{folder}")
     return True
 
 
+def read_committed_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Committed attempts of a partitioned root (see write_once), as one DataFrame."""
+    attempts = [p.rsplit("/", 1)[-1] for p in committed(spark, root).values()]
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    full = T.StructType(list(schema.fields) + [T.StructField("_attempt", T.StringType(), True)])
+    df = spark.read.schema(full).parquet(f"{root}/data")
+    return df.filter(F.col("_attempt").isin(attempts)).drop("_attempt")
+
+
 def read_committed(spark: SparkSession, root: str, schema, keys=None) -> DataFrame:
     folders = [p for k, p in committed(spark, root).items() if keys is None or k in keys]
     if not folders:
