@@ -133,3 +133,14 @@ def test_empty_relevant_scores_zero(spark):
 
 def test_same_rows_helper_tolerates_float_noise():
     assert_same_rows([(1, 0.1 + 0.2)], [(1, 0.3)])
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_distinct_counts_within_five_percent(spark, data_root, dataset):
+    from tillwise.plans import sales
+
+    approx = {r.column_name: r.approx_distinct for r in sales.approx_distinct_counts(spark, f"{data_root}/{dataset}").collect()}
+    exact = {r.column_name: r.distinct_values for r in sales.sales_profile(spark, f"{data_root}/{dataset}").filter("stage = 'clean'").collect()}
+    assert approx.keys() == exact.keys()
+    for name, value in exact.items():
+        assert abs(approx[name] - value) <= 0.05 * value, name
