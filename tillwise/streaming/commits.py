@@ -42,7 +42,9 @@ def write_once(df: DataFrame, root: str, key: str, partition_by: list[str] | Non
         return False
     folder = f"{key}-{uuid.uuid4().hex[:12]}"
     if partition_by:
-        tagged = df.withColumn("_attempt", F.lit(folder))
+        # Rebalance on the partition columns: few files per partition, and adaptive
+        # execution splits a partition that holds a large share of the rows.
+        tagged = df.withColumn("_attempt", F.lit(folder)).hint("rebalance", *partition_by)
         tagged.write.mode("append").partitionBy(*partition_by, "_attempt").parquet(f"{root}/data")
     else:
         df.write.mode("errorifexists").parquet(f"{root}/data/{folder}")
