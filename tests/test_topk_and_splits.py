@@ -70,3 +70,28 @@ def test_customer_split_is_consistent(spark):
     assert tagged.groupBy("contact_id").agg(F.count_distinct("side").alias("n")).filter("n > 1").count() == 0
     joined = tagged.join(sides.withColumnRenamed("side", "s2"), "contact_id")
     assert joined.filter(F.col("side") != F.col("s2")).count() == 0
+
+
+def test_approximate_neighbours_keep_the_rules_and_recall(spark, data_root):
+    from tillwise.plans import related
+
+    d = f"{data_root}/sf0.01"
+    exact, approx = {}, {}
+    for r in related.related_products_all(spark, d).collect():
+        exact.setdefault(r.query_id, []).append((r.product_id, round(r.similarity, 6)))
+    for r in related.approx_similar_products(spark, d).collect():
+        approx.setdefault(r.query_id, []).append((r.rank, r.product_id, r.similarity))
+    vectors = {int(r.product_id): np.array(r.vector) for r in spark.read.parquet(f"{d}/product_vectors.parquet").collect()}
+    recalls = []
+    for q, want in exact.items():
+        got = sorted(approx.get(q, []))
+        assert got, q
+        assert [g[0] for g in got] == list(range(1, len(got) + 1)) and len(got) <= 5
+        ids = [g[1] for g in got]
+        assert q not in ids and len(set(ids)) == len(ids)
+        for _, p, s in got:
+            a, b = vectors[q], vectors[p]
+            assert abs(s - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-9
+        sims = {round(g[2], 6) for g in got}
+        recalls.append(sum(1 for p, s in want if p in ids or s in sims) / len(want))
+    assert sum(recalls) / len(recalls) >= 0.9

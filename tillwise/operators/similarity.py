@@ -95,6 +95,7 @@ def approx_similar_products(vectors: DataFrame, n: int = 5, lists: int | None =
     est = KMeans(k=lists, maxIter=10, seed=seed, featuresCol="f", predictionCol="route")
     model = est.fit(unit.select(array_to_vector("vec").alias("f")))
     centres = [list(c) for c in model.clusterCenters()]  # the index: lists x dimensions, bounded by sqrt(N)
+    unit.unpersist()  # the search below re-reads the vectors in one pass
     homes = _probe_lists(unit, centres, 1)
     queries = _probe_lists(unit, centres, probes)
     out = top_k_routed(queries, homes, n, COSINE, exclude_self=True)
