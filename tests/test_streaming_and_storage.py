@@ -126,3 +126,15 @@ def test_publish_refuses_then_versions(spark):
         publish_table(spark.range(4), root)
     publish_table(spark.range(4), root, overwrite=True)
     assert read_published(spark, root).count() == 4
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_clean_sales_round_trip(spark, data_root, fmt):
+    from tillwise.sources.sales_io import read_sales, write_sales
+
+    clean = clean_sales(read_raw_sales(spark, f"{data_root}/odd/pharmacy_sales.parquet"))
+    root = tempfile.mkdtemp(prefix="sales-") + "/clean"
+    write_sales(clean, root, fmt)
+    back = read_sales(spark, root, fmt)
+    assert back.schema == clean.schema or back.dtypes == clean.dtypes
+    _same(back, clean)
