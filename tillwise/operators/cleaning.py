@@ -83,11 +83,6 @@ def sales_rejects(raw: DataFrame) -> DataFrame:
     return _rejects_of(_parsed(raw))
 
 
-def is_clean() -> F.Column:
-    """On a parsed frame: True for the rows clean_sales keeps."""
-    return _parses() & _not_sentinel()
-
-
 def parsed_sales(raw: DataFrame) -> DataFrame:
     """The parsed form both outputs derive from; persist it to write both in one parse."""
     return _parsed(raw)
