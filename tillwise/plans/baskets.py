@@ -73,3 +73,10 @@ BUILD_BASKETS_SQL = (
     f"CAST(contact_id AS VARCHAR) AS order_id FROM ({BASKET_LINES_SQL}) b) k GROUP BY order_id, sale_date, shop_id, contact_id"
 )
 SPLIT_BASKETS_SQL = f"SELECT {_SIDE_SQL} AS side, * FROM ({BUILD_BASKETS_SQL}) b"
+_ROW_COLS = ("sale_date_date", "user_id", "item_id", "quantity", "week_of_year")
+_ROW_TEXT = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '\\N')" for c in _ROW_COLS)
+SPLIT_INTERACTION_ROWS_SQL = (
+    "SELECT sale_date_date, user_id, item_id, quantity, week_of_year, CASE WHEN ('0x' || substr(md5('3:' || "
+    f"{_ROW_TEXT} || '#' || CAST(copy AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < 0.9 THEN 'train' ELSE 'test' END AS side "
+    f"FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(_ROW_COLS)}) AS copy FROM ({RECENT_INTERACTIONS_SQL}) r) t"
+)
