@@ -13,6 +13,9 @@ def spread_small(df: DataFrame) -> DataFrame:
     costly per-row work (parsing, scoring). Such an input is necessarily small, so a
     round-robin shuffle of it is cheap; inputs that already yield enough splits (any
     large table) are returned unchanged.
+
+    Meant for plans that read files without a shuffle: counting the partitions of a
+    plan with a join or an aggregation would run its earlier stages.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -25,8 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tillwise.operators.partitioning import spread_small
-
 # The scoring code runs in executors' Python workers; ship it by value so the
 # workers need numpy and pyarrow, but not this package, installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,6 +37,8 @@ QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 4096
 # Candidate blocks are broadcast below this many bytes of vector data.
 BROADCAST_BYTES = 64 * 1024 * 1024
+# Query sides below this many bytes of vector data are spread over all cores first.
+SPREAD_BYTES = 256 * 1024 * 1024
 
 _OUT = "query_id long, item_id long, score double, skey long, rank int"
 
@@ -193,7 +193,11 @@ def top_k(
         c_ids = np.array([r["id"] for r in rows], dtype=np.int64)
         c = np.array([r["vec"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
         cands = spark.sparkContext.broadcast((c_ids, c))
-        q = spread_small(queries.select("id", F.col("vec").cast("array<double>").alias("vec")))
+        q = queries.select("id", F.col("vec").cast("array<double>").alias("vec"))
+        # A small query side (by count) is spread over all cores before scoring; a large
+        # one already has many partitions and is scored where it lies.
+        if queries.count() * (stats["d"] or 1) * 8 <= SPREAD_BYTES:
+            q = q.repartition(spark.sparkContext.defaultParallelism)
         scored = q.mapInArrow(_broadcast_scorer(cands, k, measure, exclude_self), _OUT)
         return scored.select("query_id", "rank", "item_id", "score")
     one_route = F.lit(0).alias("route")
