@@ -95,3 +95,13 @@ def test_approximate_neighbours_keep_the_rules_and_recall(spark, data_root):
         sims = {round(g[2], 6) for g in got}
         recalls.append(sum(1 for p, s in want if p in ids or s in sims) / len(want))
     assert sum(recalls) / len(recalls) >= 0.9
+
+
+def test_global_numbering_is_dense_and_ordered(spark):
+    from tillwise.operators.ordering import number_rows
+
+    df = spark.range(20000).select((F.col("id") % 977).alias("k"), F.col("id")).repartition(7)
+    rows = number_rows(df, [F.col("k"), F.col("id")], partitions=6).collect()
+    assert sorted(r.position for r in rows) == list(range(1, 20001))
+    ordered = sorted(rows, key=lambda r: r.position)
+    assert all((a.k, a.id) < (b.k, b.id) for a, b in zip(ordered, ordered[1:]))

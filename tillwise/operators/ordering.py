@@ -3,8 +3,9 @@
 A window with `orderBy` and no `partitionBy` sorts every row in a single task. Here the
 rows are range-partitioned on the sort key instead, numbered inside each partition, and
 shifted by the row counts of the partitions before them (a table with one row per
-partition, small enough to broadcast). The numbered partitions are persisted so that
-the counts and the rows come from the same physical pass.
+partition, small enough to broadcast). The range repartition has an explicit partition
+count, which adaptive execution keeps, so the counts and the rows see the same
+partitions; per-partition counts do not depend on the order of tied rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", part
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
-    ).persist()
+    )
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
