@@ -44,22 +44,14 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return slots.astype(np.int64), np.concatenate((owner, owner, owner, pair_owner))
 
 
-def distinct_features(column: pa.Array, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text index, slot) pairs, in order; only slots marked in `keep` if given."""
-    slots, owner = text_features(column)
-    if keep is not None:
-        known = keep[slots]
-        slots, owner = slots[known], owner[known]
-    both = np.unique((owner << BITS) | slots)
-    return both >> BITS, both & (DIMENSIONS - 1)
-
-
 @F.arrow_udf(ArrayType(IntegerType()))
 def feature_slots(text: pa.Array) -> pa.Array:
     """The distinct feature slots of each text, ascending."""
     out = []
     for part in slices(text):
-        owner, slots = distinct_features(part)
+        slots, owner = text_features(part)
+        both = np.unique((owner << BITS) | slots)
+        owner, slots = both >> BITS, both & (DIMENSIONS - 1)
         bounds = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
         out.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(slots.astype(np.int32))))
     return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
@@ -68,10 +60,15 @@ def feature_slots(text: pa.Array) -> pa.Array:
 def linear_scores(text: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of each text, the sum of its distinct features' weights and how many are not 0."""
     sums, counts = [np.zeros(0)], [np.zeros(0)]
-    used = weights != 0
+    used = np.flatnonzero(weights)
+    column = np.full(DIMENSIONS, len(used), np.int32)
+    column[used] = np.arange(len(used))
     for part in slices(text):
-        owner, slots = distinct_features(part, used)
-        sums.append(np.bincount(owner, weights[slots], len(part)))
+        slots, owner = text_features(part)
+        has = np.zeros((len(part), len(used) + 1), bool)
+        has[owner, column[slots]] = True
+        owner, found = np.nonzero(has[:, :-1])
+        sums.append(np.bincount(owner, weights[used[found]], len(part)))
         counts.append(np.bincount(owner, minlength=len(part)))
     return np.concatenate(sums), np.concatenate(counts)
 
@@ -112,4 +109,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most_ro
         return Sample(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64))
     slots = rows["_slots"].combine_chunks()
     bounds = np.concatenate(([0], np.cumsum(np.diff(slots.offsets.to_numpy()))))
-    return Sample(slots.flatten().to_numpy().astype(np.int64), bounds, rows["_label"].to_numpy().astype(np.int64))
+    return Sample(slots.flatten().to_numpy(), bounds, rows["_label"].to_numpy().astype(np.int64))

@@ -32,15 +32,18 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -500, 500)))
 
 
-def log_count_ratios(sample: Sample, rows: np.ndarray, smooth: float = 1.0, least_texts: int = 3) -> np.ndarray:
+def log_count_ratios(sample: Sample, rows: np.ndarray, smooth: float = 1.0, least_texts: int = 5, most: int = 20_000) -> np.ndarray:
     """log of each feature's share among good texts over its share among poor ones.
 
-    Features of fewer than `least_texts` texts get 0, which leaves them out of the model."""
+    Only the `most` frequent features of at least `least_texts` texts take part in the model;
+    all others get 0."""
     of_row = sample.rows
     use = rows[of_row]
     good = np.bincount(sample.slots[use], sample.labels[of_row[use]] > 0, DIMENSIONS)
     poor = np.bincount(sample.slots[use], sample.labels[of_row[use]] <= 0, DIMENSIONS)
     ratio = np.log((good + smooth) / (good + smooth).sum()) - np.log((poor + smooth) / (poor + smooth).sum())
+    rare = np.argsort(-(good + poor), kind="stable")[most:]
+    ratio[rare] = 0
     ratio[good + poor < least_texts] = 0
     return ratio
 
@@ -89,7 +92,7 @@ def fit_curve(margin: np.ndarray, good: np.ndarray, steps: int = 50) -> tuple[fl
     return max(slope, 1e-6), offset
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, most_rows: int = 8_000) -> QualityModel:
     """Fit on at most `most_rows` rows of labels(doc_id, quality) that have a document.
 
     With one class only, every text gets the share of that class as its score."""

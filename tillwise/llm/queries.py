@@ -6,6 +6,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm.chat import rotate_perspectives
+from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.quality import fit_quality, score_quality
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -42,3 +43,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         score.alias("score"),
         (score >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains."""
+    return find_contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

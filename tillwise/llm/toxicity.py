@@ -99,7 +99,7 @@ def fit_ordinal(sample: Sample, grades: np.ndarray, most_features: int = 2000, r
     return OrdinalModel(weights, params[f] + np.concatenate(([0.0], np.cumsum(np.exp(params[f + 1 :])))))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> OrdinalModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most_rows: int = 8_000) -> OrdinalModel:
     """Fit on at most `most_rows` rows of labels(doc_id, toxic) that have a document."""
     sample = labelled_sample(documents, labels, "toxic", most_rows)
     return fit_ordinal(sample, severity_grades(sample))

@@ -71,13 +71,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def slices(column: pa.Array, most_bytes: int = 4 << 20):
-    """The column in consecutive pieces of about this many bytes of text, one text at least.
+def slices(column: pa.Array, most_bytes: int = 4 << 20, most_texts: int = 1000):
+    """The column in consecutive pieces of at most this many texts and, unless it is a single
+    text, about this many bytes.
 
-    Keeps the arrays made from an Arrow batch small however long its texts are."""
+    Keeps the arrays made from an Arrow batch small however long or many its texts are."""
     lengths = np.diff(text_bytes(column)[1])
-    piece = np.cumsum(lengths) // most_bytes
-    starts = np.flatnonzero(np.diff(piece, prepend=-1))
+    piece = np.maximum(np.cumsum(lengths), 1) // most_bytes
+    starts = np.flatnonzero((np.diff(piece, prepend=-1) != 0) | (np.arange(len(column)) % most_texts == 0))
     for start, end in zip(starts, [*starts[1:], len(column)]):
         yield column.slice(int(start), int(end - start))
 
