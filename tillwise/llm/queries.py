@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm.chat import rotate_perspectives
 from tillwise.llm.decontamination import find_contamination
+from tillwise.llm.jaccard_join import similar_documents
 from tillwise.llm.quality import fit_quality, score_quality
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -48,3 +49,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return find_contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % or more of their four-word shingles."""
+    return similar_documents(read(spark, tables_dir, "documents"), size=4, percent=85)
