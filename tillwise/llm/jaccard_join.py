@@ -30,12 +30,17 @@ def prefix_length(n, percent: int):
     return n - least + 1
 
 
-def shingle_set(size: int, prefix_percent: int | None = None):
+def screened_length(n, percent: int):
+    """Length of the prefix by which sets without any partner are sorted out."""
+    return prefix_length(n, percent) * 3 // 2
+
+
+def shingle_set(size: int, screened_percent: int | None = None):
     """A function from texts to their shingle sets: key, n, and the tokens in ascending order.
 
     The key is a hash of the whole set, so documents with equal sets have equal keys. With
-    `prefix_percent`, only the tokens of that similarity's shortest prefix are returned. A
-    text without words has a null set."""
+    `screened_percent`, only the tokens that the screening for that similarity needs are
+    returned. A text without words has a null set."""
 
     @F.arrow_udf(_SET)
     def sets(text: pa.Array) -> pa.Array:
@@ -47,7 +52,7 @@ def shingle_set(size: int, prefix_percent: int | None = None):
                 own = np.unique(hashes[start:end])
                 keys.append(int(mix(np.add.reduce(mix(own), keepdims=True) + np.uint64(len(own)))[0] >> np.uint64(1)))
                 counts.append(len(own))
-                tokens.append(own[: prefix_length(len(own), prefix_percent)] if prefix_percent and len(own) else own)
+                tokens.append(own[: screened_length(len(own), screened_percent)] if screened_percent else own)
         n = np.array(counts, np.int32)
         ends = np.concatenate(([0], np.cumsum([len(t) for t in tokens]))).astype(np.int32)
         flat = np.concatenate([np.zeros(0, np.uint64), *tokens]).astype(np.int64)
@@ -66,15 +71,23 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(both * 100 >= union * percent).select("a", "b")
 
 
-def with_repeats(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The distinct shingle sets that share a prefix token with another one: key, n, tokens."""
-    tokens = documents.select(shingle_set(size, percent)("text").alias("s")).select("s.key", F.explode("s.tokens").alias("token"))
+def with_partners(documents: DataFrame, screened: DataFrame, size: int, percent: int) -> DataFrame:
+    """The distinct shingle sets that may have a partner: key, n, tokens.
+
+    screened(key, n, tokens) has each document's prefix of half as much again as the shortest,
+    k + k / 2. A partner shares more than half a shortest prefix of it, so a set stays only if
+    that many of its tokens are in other sets too. A line that thousands of documents share
+    does not keep them all, as its tokens are too few."""
+    tokens = screened.select("key", "n", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
-    keys = keep(tokens.join(shared, "token").select(F.col("key").alias("_key")).distinct(), "sharing")
+    # The smallest partner has ceil(n * percent / 100) tokens, and half its own prefix to share.
+    least = F.floor(prefix_length(F.ceil(F.col("n") * percent / 100), percent) / 2) + 1
+    keys = tokens.join(shared, "token").groupBy("key", "n").agg(F.count("*").alias("hits")).where(F.col("hits") >= least)
+    keys = keep(keys.select(F.col("key").alias("_key")), "partnered")
     if keys.count() <= MOST_BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    first = documents.select(shingle_set(size)("text").alias("s")).select("s.*").join(keys, F.col("key") == F.col("_key"), "left_semi")
-    return keep(first.dropDuplicates(["key"]), "sets")
+    whole = documents.select(shingle_set(size)("text").alias("s")).select("s.*").join(keys, F.col("key") == F.col("_key"), "left_semi")
+    return keep(whole.dropDuplicates(["key"]), "sets")
 
 
 def probes(index: DataFrame, percent: int) -> DataFrame:
@@ -145,8 +158,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     has no shingles and is linked with nothing, nor with another such text. Rows may repeat
     and are returned one by one. A null doc_id is returned as it is, and is a component's id
     only if no linked document has one. Other columns are ignored."""
-    keyed = documents.select("doc_id", shingle_set(size, percent)("text").alias("s")).select("doc_id", "s.key", "s.n")
-    groups = components(similar_links(with_repeats(documents, size, percent), percent))
+    keyed = keep(documents.select("doc_id", shingle_set(size, percent)("text").alias("s")).select("doc_id", "s.*"), "screened")
+    groups = components(similar_links(with_partners(documents, keyed, size, percent), percent))
     joined = keyed.join(groups.withColumnRenamed("node", "_node"), F.col("key") == F.col("_node"), "left").select(
         "doc_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_shingles"), "key", F.coalesce("root", "key").alias("root")
     )
