@@ -83,11 +83,12 @@ def with_partners(documents: DataFrame, screened: DataFrame, size: int, percent:
     # The smallest partner has ceil(n * percent / 100) tokens, and half its own prefix to share.
     least = F.floor(prefix_length(F.ceil(F.col("n") * percent / 100), percent) / 2) + 1
     keys = tokens.join(shared, "token").groupBy("key", "n").agg(F.count("*").alias("hits")).where(F.col("hits") >= least)
-    keys = keep(keys.select(F.col("key").alias("_key")), "partnered")
-    if keys.count() <= MOST_BROADCAST_ROWS:
-        keys = F.broadcast(keys)
-    whole = documents.select(shingle_set(size)("text").alias("s")).select("s.*").join(keys, F.col("key") == F.col("_key"), "left_semi")
-    return keep(whole.dropDuplicates(["key"]), "sets")
+    one_each = screened.join(keys.select("key"), "key").groupBy("key").agg(F.min("doc_id").alias("_doc"))
+    chosen = keep(one_each.select("_doc").distinct(), "partnered")
+    if chosen.count() <= MOST_BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    whole = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").select(shingle_set(size)("text").alias("s"))
+    return keep(whole.where("s IS NOT NULL").select("s.*").dropDuplicates(["key"]), "sets")
 
 
 def probes(index: DataFrame, percent: int) -> DataFrame:
@@ -95,7 +96,8 @@ def probes(index: DataFrame, percent: int) -> DataFrame:
 
     Considers prefixes that ask for m = 1, 2, 4, ... matches. Each leaves out its (m - 1) / 2
     most frequent tokens, so a partner still shares `needed` of the others. The cost of a
-    prefix is the number of index rows it meets, over the matches it then asks for."""
+    prefix is the number of index rows it meets, over the matches it then asks for. A set with
+    fewer than m indexed tokens in such a prefix has no partner, and asks for nothing."""
     found = index.groupBy("key", "n", "root").agg(F.array_sort(F.collect_list(F.struct("df", "token", "at"))).alias("found"))
     k = prefix_length(F.col("n"), percent)
     # A partner may be smaller, and its indexed prefix must be long enough for m as well.
@@ -104,7 +106,7 @@ def probes(index: DataFrame, percent: int) -> DataFrame:
     def choice(m: Column) -> Column:
         left_out = F.floor((m - 1) / 2).cast("int")
         taken = F.filter("found", lambda t: t.at < k + m - 1)
-        rest = F.slice(taken, F.lit(1), F.greatest(F.size(taken) - left_out, F.lit(0)))
+        rest = F.slice(taken, F.lit(1), F.when(F.size(taken) >= m, F.size(taken) - left_out).otherwise(0))
         needed = (m - left_out).cast("int")
         cost = F.aggregate(rest, F.lit(0.0), lambda total, t: total + t.df) / needed
         return F.struct(cost.alias("cost"), needed.alias("needed"), F.transform(rest, lambda t: t.token).alias("tokens"))
@@ -134,10 +136,11 @@ def similar_links(sets: DataFrame, percent: int, tries: int = 3) -> DataFrame:
     grouped = index.join(groups, F.col("key") == F.col("_node"), "left").withColumn("root", F.coalesce("root", "key"))
     grouped = keep(grouped.select("key", "n", "at", "token", "df", "root"), "grouped")
     meeting = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
-    listed = grouped.join(meeting, "token").select("token", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+    meeting = keep(grouped.join(meeting, "token"), "meeting")
+    listed = meeting.select("token", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
     larger = (F.struct("n", "key") > F.struct("n_b", "b")) & (F.col("n_b") * 100 >= F.col("n") * percent)
     pairs = (
-        probes(grouped, percent)
+        probes(meeting, percent)
         .join(listed, "token")
         .where((F.col("root") != F.col("root_b")) & larger)
         .groupBy(F.col("key").alias("a"), "b")
