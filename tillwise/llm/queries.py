@@ -9,6 +9,7 @@ from tillwise.llm.chat import rotate_perspectives
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.jaccard_join import similar_documents
 from tillwise.llm.quality import fit_quality, score_quality
+from tillwise.llm.repeated_text import cut_repeats
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -54,3 +55,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % or more of their four-word shingles."""
     return similar_documents(read(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def repeated_text_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once text that occurred earlier is cut out."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("cut.removed", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    return cut_repeats(documents).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("cut.removed").cast("long").alias("n_spans"),
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
+    )
