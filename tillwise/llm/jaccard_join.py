@@ -88,17 +88,20 @@ def with_partners(documents: DataFrame, screened: DataFrame, size: int, percent:
     if chosen.count() <= MOST_BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     whole = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").select(shingle_set(size)("text").alias("s"))
-    return keep(whole.where("s IS NOT NULL").select("s.*").dropDuplicates(["key"]), "sets")
+    # The null key of an empty text is left out of the files only as they are read: a filter
+    # before would build the sets of all documents.
+    return keep(whole.select("s.*").dropDuplicates(["key"]), "sets").where("key IS NOT NULL")
 
 
 def probes(index: DataFrame, percent: int) -> DataFrame:
-    """The tokens by which each set looks for partners: key, n, root, needed, token.
+    """The tokens by which each set looks for partners: key, n, root, repeated, needed,
+    token.
 
     Considers prefixes that ask for m = 1, 2, 4, ... matches. Each leaves out its (m - 1) / 2
     most frequent tokens, so a partner still shares `needed` of the others. The cost of a
     prefix is the number of index rows it meets, over the matches it then asks for. A set with
     fewer than m indexed tokens in such a prefix has no partner, and asks for nothing."""
-    found = index.groupBy("key", "n", "root").agg(F.array_sort(F.collect_list(F.struct("df", "token", "at"))).alias("found"))
+    found = index.groupBy("key", "n", "root", "repeated").agg(F.array_sort(F.collect_list(F.struct("df", "token", "at"))).alias("found"))
     k = prefix_length(F.col("n"), percent)
     # A partner may be smaller, and its indexed prefix must be long enough for m as well.
     most = F.greatest(prefix_length(F.ceil(F.col("n") * percent / 100), percent), F.lit(1))
@@ -112,38 +115,53 @@ def probes(index: DataFrame, percent: int) -> DataFrame:
         return F.struct(cost.alias("cost"), needed.alias("needed"), F.transform(rest, lambda t: t.token).alias("tokens"))
 
     options = F.filter(F.array(*[F.lit(2**i) for i in range(20)]), lambda m: m <= most)
-    return found.select("key", "n", "root", F.array_min(F.transform(options, choice)).alias("best")).select(
-        "key", "n", "root", "best.needed", F.explode("best.tokens").alias("token")
+    return found.select("key", "n", "root", "repeated", F.array_min(F.transform(options, choice)).alias("best")).select(
+        "key", "n", "root", "repeated", "best.needed", F.explode("best.tokens").alias("token")
     )
 
 
+def indexed(sets: DataFrame, percent: int) -> DataFrame:
+    """The tokens of each set's prefix that are in other sets too: key, n, at, token, df, with
+    `repeated`, how many such tokens the whole set has, and `typical`, their mean frequency.
+
+    Sets share only repeated tokens, so one that has too few of them is left out. That settles
+    most copies which were edited too much to be similar to anything."""
+    tokens = sets.select("key", "n", F.posexplode("tokens").alias("at", "token"))
+    lists = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    found = keep(tokens.join(lists, "token"), "repeated-tokens")
+    stats = found.groupBy(F.col("key").alias("_key"), "n").agg(F.count("*").alias("repeated"), F.avg("df").alias("typical"))
+    stats = stats.where(F.col("repeated") * 100 >= F.col("n") * percent).drop("n")
+    prefix = found.where(F.col("at") < 2 * prefix_length(F.col("n"), percent))
+    return keep(prefix.join(stats, F.col("key") == F.col("_key")).drop("_key"), "index")
+
+
 def similar_links(sets: DataFrame, percent: int, tries: int = 3) -> DataFrame:
     """Links (a, b) between sets, enough to connect all that a chain of similar sets connects.
 
-    First each set is compared with a few of the sets that lead the lists of its tokens. That
-    joins most groups of near copies with few comparisons. The exact search then looks only
-    for pairs that are still in different groups, in the lists where such groups meet."""
-    length = F.least(F.col("n"), 2 * prefix_length(F.col("n"), percent)).cast("int")
-    tokens = sets.select("key", "n", F.posexplode(F.slice("tokens", F.lit(1), length)).alias("at", "token"))
-    lists = tokens.groupBy("token").agg(F.min("key").alias("first"), F.count("*").alias("df")).where("df > 1")
-    index = keep(tokens.join(lists, "token"), "index")
-    met = index.where("key <> first").groupBy("key", "first").agg(F.count("*").alias("hits"))
-    leaders = met.groupBy("key").agg(F.slice(F.sort_array(F.collect_list(F.struct("hits", "first")), False), 1, tries).alias("leaders"))
-    near = leaders.select(F.col("key").alias("a"), F.explode("leaders.first").alias("b"))
-    links = keep(verified(near, sets, percent), "near-links")
+    First each set is compared with a few of the most typical sets in the lists of its tokens.
+    The original of many copies is typical, so that joins most groups with few comparisons.
+    The exact search then looks only for pairs that are still in different groups, in the
+    lists where such groups meet."""
+    index = indexed(sets, percent)
+    leaders = index.groupBy("token").agg(F.max_by("key", F.struct("typical", "key")).alias("leader"))
+    met = index.join(leaders, "token").where("key <> leader").groupBy("key", "leader").agg(F.count("*").alias("hits"))
+    best = met.groupBy("key").agg(F.slice(F.sort_array(F.collect_list(F.struct("hits", "leader")), False), 1, tries).alias("best"))
+    links = keep(verified(best.select(F.col("key").alias("a"), F.explode("best.leader").alias("b")), sets, percent), "near-links")
 
     groups = components(links).select(F.col("node").alias("_node"), "root")
     grouped = index.join(groups, F.col("key") == F.col("_node"), "left").withColumn("root", F.coalesce("root", "key"))
-    grouped = keep(grouped.select("key", "n", "at", "token", "df", "root"), "grouped")
+    grouped = keep(grouped.drop("_node", "typical"), "grouped")
     meeting = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
     meeting = keep(grouped.join(meeting, "token"), "meeting")
-    listed = meeting.select("token", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    larger = (F.struct("n", "key") > F.struct("n_b", "b")) & (F.col("n_b") * 100 >= F.col("n") * percent)
+    listed = meeting.select("token", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "root", "repeated")])
+    larger = F.struct("n", "key") > F.struct("n_b", "key_b")
+    # The least overlap of similar sets of these sizes; neither can share more than it repeats.
+    enough = F.least("repeated", "repeated_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
     pairs = (
         probes(meeting, percent)
         .join(listed, "token")
-        .where((F.col("root") != F.col("root_b")) & larger)
-        .groupBy(F.col("key").alias("a"), "b")
+        .where((F.col("root") != F.col("root_b")) & larger & enough & (F.col("n_b") * 100 >= F.col("n") * percent))
+        .groupBy(F.col("key").alias("a"), F.col("key_b").alias("b"))
         .agg(F.count("*").alias("hits"), F.first("needed").alias("needed"))
         .where("hits >= needed")
     )
