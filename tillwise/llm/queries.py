@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.llm.chat import rotate_perspectives
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.jaccard_join import similar_documents
+from tillwise.llm.language_model import score_texts
 from tillwise.llm.quality import fit_quality, score_quality
 from tillwise.llm.repeated_text import cut_repeats
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
@@ -68,3 +69,9 @@ def repeated_text_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("cut.removed").cast("long").alias("n_spans"),
         F.sha2("cut.kept", 256).alias("kept_sha256"),
     )
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is, by a language model that has not seen one fold in seven."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return score_texts(documents, fold(7) != 2).select("doc_id", (fold(7) == 2).alias("held_out"), "likelihood.*")

@@ -103,17 +103,25 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of a text column, and the len + 1 bounds between texts in words."""
+    hashes, _, bounds = words_and_endings(column, 0)
+    return hashes, bounds
+
+
+def words_and_endings(column: pa.Array, ending: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As word_hashes, with a hash of each word's last `ending` bytes between the two."""
     data, bounds = text_bytes(column)
     starts, ends = word_spans(data, bounds)
-    hashes = np.empty(len(starts), np.uint64)
+    hashes, endings = np.empty(len(starts), np.uint64), np.empty(len(starts) if ending else 0, np.uint64)
     at = 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + SEGMENT, "right")))
-        low = starts[at]
-        rolling = RollingHash(lower_ascii(data[low : ends[to - 1]]))
-        hashes[at:to] = rolling.of(starts[at:to] - low, ends[at:to] - low)
+        s, e = starts[at:to] - starts[at], ends[at:to] - starts[at]
+        rolling = RollingHash(lower_ascii(data[starts[at] : ends[to - 1]]))
+        hashes[at:to] = rolling.of(s, e)
+        if ending:
+            endings[at:to] = rolling.of(np.maximum(e - ending, s), e)
         at = to
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes, endings, np.searchsorted(starts, bounds)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
