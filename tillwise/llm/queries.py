@@ -9,6 +9,7 @@ from tillwise.llm.chat import rotate_perspectives
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.jaccard_join import similar_documents
 from tillwise.llm.language_model import score_texts
+from tillwise.llm.pieces import decode, encode
 from tillwise.llm.quality import fit_quality, score_quality
 from tillwise.llm.repeated_text import cut_repeats
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
@@ -75,3 +76,11 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is, by a language model that has not seen one fold in seven."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     return score_texts(documents, fold(7) != 2).select("doc_id", (fold(7) == 2).alias("held_out"), "likelihood.*")
+
+
+def subword_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and two sampled segmentations, with the text that one of these
+    decodes to."""
+    encoded = encode(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    last = F.element_at("pieces.samples", -1)["ids"]
+    return encoded.select("doc_id", "pieces.*", decode()(last).alias("decoded"))
