@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, Window
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from tillwise.llm.links import keep
 from tillwise.llm.suffix_array import equal_prefixes, suffix_array
@@ -214,6 +214,17 @@ def cut_out(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("kept", pa.binary()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
 
 
+@F.arrow_udf(StringType())
+def text_outside(text: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without spans of its bytes, nor the characters that a span cuts in two."""
+    out = []
+    for one, found in zip(text.to_pylist(), spans.to_pylist()):
+        data = one.encode()
+        edges = [0, *(edge for span in found for edge in (span["start"], span["end"])), len(data)]
+        out.append("".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2])))
+    return pa.array(out, pa.string())
+
+
 def cut_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """Add `cut` to documents(doc_id, text, ...): the struct (kept, removed).
 
