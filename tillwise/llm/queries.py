@@ -9,6 +9,7 @@ from tillwise.llm.chat import rotate_perspectives
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.jaccard_join import similar_documents
 from tillwise.llm.language_model import score_texts
+from tillwise.llm.passages import near_repeated_passages
 from tillwise.llm.pieces import decode, encode
 from tillwise.llm.quality import fit_quality, score_quality
 from tillwise.llm.repeated_text import cut_repeats
@@ -84,3 +85,8 @@ def subword_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encode(read(spark, tables_dir, "documents").select("doc_id", "text"))
     last = F.element_at("pieces.samples", -1)["ids"]
     return encoded.select("doc_id", "pieces.*", decode()(last).alias("decoded"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat an earlier one."""
+    return near_repeated_passages(read(spark, tables_dir, "documents"))
