@@ -167,6 +167,7 @@ def decode(model_file: str | None = None):
     @F.arrow_udf("string")
     def run(ids: pa.Array) -> pa.Array:
         model = lattice(model_file, 1.0).model
-        return pa.array([None if one is None else model.decode(one) for one in ids.to_pylist()], pa.string())
+        # Row by row: a whole batch as Python numbers would take ten times its size.
+        return pa.array([model.decode(one.as_py()) if one.is_valid else None for one in ids], pa.string())
 
     return run
