@@ -122,14 +122,15 @@ def probes(index: DataFrame, percent: int) -> DataFrame:
 
 def indexed(sets: DataFrame, percent: int) -> DataFrame:
     """The tokens of each set's prefix that are in other sets too: key, n, at, token, df, with
-    `repeated`, how many such tokens the whole set has, and `typical`, their mean frequency.
+    `repeated`, how many such tokens the whole set has, and `typical`, their frequencies' sum over the
+    size of the set.
 
     Sets share only repeated tokens, so one that has too few of them is left out. That settles
     most copies which were edited too much to be similar to anything."""
     tokens = sets.select("key", "n", F.posexplode("tokens").alias("at", "token"))
     lists = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     found = keep(tokens.join(lists, "token"), "repeated-tokens")
-    stats = found.groupBy(F.col("key").alias("_key"), "n").agg(F.count("*").alias("repeated"), F.avg("df").alias("typical"))
+    stats = found.groupBy(F.col("key").alias("_key"), "n").agg(F.count("*").alias("repeated"), (F.sum("df") / F.col("n")).alias("typical"))
     stats = stats.where(F.col("repeated") * 100 >= F.col("n") * percent).drop("n")
     prefix = found.where(F.col("at") < 2 * prefix_length(F.col("n"), percent))
     return keep(prefix.join(stats, F.col("key") == F.col("_key")).drop("_key"), "index")
