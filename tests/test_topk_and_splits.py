@@ -105,3 +105,23 @@ def test_global_numbering_is_dense_and_ordered(spark):
     assert sorted(r.position for r in rows) == list(range(1, 20001))
     ordered = sorted(rows, key=lambda r: r.position)
     assert all((a.k, a.id) < (b.k, b.id) for a, b in zip(ordered, ordered[1:]))
+
+
+def test_exact_ranking_separates_tiny_scores(spark):
+    """Scores that differ by less than 1e-6 keep their order, negative ones too."""
+    from tillwise.operators.topk import top_k
+
+    queries = spark.createDataFrame([(1, [1.0]), (2, [-1.0])], "id long, vec array<double>")
+    items = spark.createDataFrame([(i, [v]) for i, v in enumerate([2e-7, 5e-7, -3e-7, 0.0])], "id long, vec array<double>")
+    for limit in (1 << 20, 0):
+        found = {(r.query_id, r["rank"]): r.item_id for r in top_k(queries, items, 4, exact=True, broadcast_limit=limit).collect()}
+        assert [found[1, k] for k in range(1, 5)] == [1, 0, 3, 2]
+        assert [found[2, k] for k in range(1, 5)] == [2, 3, 0, 1]
+
+
+def test_numbers_stay_dense_over_many_wide_rows(spark):
+    from tillwise.operators.ordering import number_rows
+
+    rows = spark.range(1_000_000).select(F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    found = number_rows(rows, [F.col("k")], partitions=20)
+    assert found.agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()[:] == (1_000_000, 1, 1_000_000)

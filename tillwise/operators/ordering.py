@@ -3,9 +3,7 @@
 A window with `orderBy` and no `partitionBy` sorts every row in a single task. Here the
 rows are range-partitioned on the sort key instead, numbered inside each partition, and
 shifted by the row counts of the partitions before them (a table with one row per
-partition, small enough to broadcast). The range repartition has an explicit partition
-count, which adaptive execution keeps, so the counts and the rows see the same
-partitions; per-partition counts do not depend on the order of tied rows.
+partition, small enough to broadcast).
 """
 
 from __future__ import annotations
@@ -13,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.sources.storage import work_path
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a 1-based `name` column following `order`; ties get distinct numbers."""
@@ -24,6 +24,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", part
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
+    # Range boundaries are sampled anew whenever a plan runs, so the partitioned rows are
+    # written once, and both the counts and the numbers come from the files.
+    path = work_path(spark, "numbered")
+    local.write.parquet(path)
+    local = spark.read.schema(local.schema).parquet(path)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

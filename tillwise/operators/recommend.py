@@ -29,11 +29,13 @@ def score_pairs(interactions: DataFrame, customer_factors: DataFrame, product_fa
     )
 
 
-def recommend(customer_factors: DataFrame, product_factors: DataFrame, n: int = 5) -> DataFrame:
-    """Top-n products per customer by dot product; bought products are not excluded."""
+def recommend(customer_factors: DataFrame, product_factors: DataFrame, n: int = 5, exact: bool = False) -> DataFrame:
+    """Top-n products per customer by dot product; bought products are not excluded.
+
+    Scores equal at 6 places are ties, won by the smaller product id, unless `exact`."""
     q = customer_factors.select(F.col("contact_id").alias("id"), F.col("features").alias("vec"))
     c = product_factors.select(F.col("product_id").alias("id"), F.col("features").alias("vec"))
-    out = top_k(q, c, n, DOT)
+    out = top_k(q, c, n, DOT, exact=exact)
     return out.select(F.col("query_id").alias("user_id"), "rank", "item_id", "score")
 
 

@@ -48,6 +48,12 @@ def _rounded_key(scores: np.ndarray) -> np.ndarray:
     return (np.sign(scores) * np.floor(np.abs(scores) * 1e6 + 0.5)).astype(np.int64)
 
 
+def _exact_key(scores: np.ndarray) -> np.ndarray:
+    """The scores' own order as integers, for rankings without a tie rule."""
+    bits = (scores + 0.0).view(np.int64)
+    return np.where(bits < 0, np.iinfo(np.int64).max - (bits & np.iinfo(np.int64).max) + np.iinfo(np.int64).min, bits)
+
+
 def _unpack(block: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     ids = block.field("id").to_numpy(zero_copy_only=False).astype(np.int64)
     vecs = block.field("vec")
@@ -60,12 +66,12 @@ def _unpack(block: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     return ids, flat.reshape(n, flat.size // n)
 
 
-def _block_top_k(q_ids, q, c_ids, c, k: int, measure: str, exclude_self: bool):
+def _block_top_k(q_ids, q, c_ids, c, k: int, measure: str, exclude_self: bool, exact: bool = False):
     if measure == COSINE:
         q = q / np.linalg.norm(q, axis=1, keepdims=True)
         c = c / np.linalg.norm(c, axis=1, keepdims=True)
     scores = q @ c.T
-    key = _rounded_key(scores)
+    key = _exact_key(scores) if exact else _rounded_key(scores)
     valid = np.ones(scores.shape, dtype=bool)
     if exclude_self:
         valid &= q_ids[:, None] != c_ids[None, :]
@@ -86,7 +92,7 @@ def _block_top_k(q_ids, q, c_ids, c, k: int, measure: str, exclude_self: bool):
     return q_ids[rows], c_ids[cols], scores[rows, cols], key[rows, cols], rank.astype(np.int32)
 
 
-def _scorer(k: int, measure: str, exclude_self: bool):
+def _scorer(k: int, measure: str, exclude_self: bool, exact: bool = False):
     def run(batches):
         for batch in batches:
             qs, cs = batch.column("q"), batch.column("c")
@@ -95,7 +101,7 @@ def _scorer(k: int, measure: str, exclude_self: bool):
                 c_ids, c = _unpack(cs[i].values)
                 if len(q_ids) == 0 or len(c_ids) == 0:
                     continue
-                qi, ci, s, sk, r = _block_top_k(q_ids, q, c_ids, c, k, measure, exclude_self)
+                qi, ci, s, sk, r = _block_top_k(q_ids, q, c_ids, c, k, measure, exclude_self, exact)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(qi), pa.array(ci), pa.array(s), pa.array(sk), pa.array(r)],
                     names=["query_id", "item_id", "score", "skey", "rank"],
@@ -125,6 +131,7 @@ def top_k_routed(
     query_block: int = QUERY_BLOCK,
     candidate_block: int = CANDIDATE_BLOCK,
     broadcast_candidates: bool = False,
+    exact: bool = False,
 ) -> DataFrame:
     """Best k per query among the candidates sharing one of its routes.
 
@@ -136,13 +143,13 @@ def top_k_routed(
     if broadcast_candidates:
         cb = F.broadcast(cb)
     pairs = qb.join(cb, "route").select("q", "c")
-    scored = pairs.mapInArrow(_scorer(k, measure, exclude_self), _OUT)
+    scored = pairs.mapInArrow(_scorer(k, measure, exclude_self, exact), _OUT)
     best = Window.partitionBy("query_id").orderBy(F.col("skey").desc(), F.col("item_id").asc())
     merged = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     return merged.select("query_id", "rank", "item_id", "score")
 
 
-def _broadcast_scorer(cands, k: int, measure: str, exclude_self: bool):
+def _broadcast_scorer(cands, k: int, measure: str, exclude_self: bool, exact: bool = False):
     """Score Arrow batches of queries against broadcast candidates, in row chunks sized
     so that one chunk's score matrix stays near 32 MB."""
 
@@ -157,7 +164,7 @@ def _broadcast_scorer(cands, k: int, measure: str, exclude_self: bool):
             vec = batch.column("vec").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             q = vec.reshape(n, vec.size // n)
             for start in range(0, n, chunk):
-                qi, ci, sc, sk, r = _block_top_k(ids[start : start + chunk], q[start : start + chunk], c_ids, c, k, measure, exclude_self)
+                qi, ci, sc, sk, r = _block_top_k(ids[start : start + chunk], q[start : start + chunk], c_ids, c, k, measure, exclude_self, exact)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(qi), pa.array(ci), pa.array(sc), pa.array(sk), pa.array(r)],
                     names=["query_id", "item_id", "score", "skey", "rank"],
@@ -175,12 +182,14 @@ def top_k(
     query_block: int = QUERY_BLOCK,
     candidate_block: int = CANDIDATE_BLOCK,
     broadcast_limit: int = BROADCAST_BYTES,
+    exact: bool = False,
 ) -> DataFrame:
     """Best k candidates per query: (query_id, rank, item_id, score).
 
     `queries` and `candidates` have columns id (bigint, unique) and vec (array of
     float or double, one length per table). Rank runs 1..k, best first; fewer rows
-    when fewer candidates exist. Every query meets every candidate.
+    when fewer candidates exist. With `exact`, the unrounded scores decide, and only equal
+    ones are ties. Every query meets every candidate.
 
     When the candidates' vector data is below `broadcast_limit` bytes (checked with a count),
     they are broadcast once and each query partition is scored where it lies: no
@@ -198,7 +207,7 @@ def top_k(
         # one already has many partitions and is scored where it lies.
         if queries.count() * (stats["d"] or 1) * 8 <= SPREAD_BYTES:
             q = q.repartition(spark.sparkContext.defaultParallelism)
-        scored = q.mapInArrow(_broadcast_scorer(cands, k, measure, exclude_self), _OUT)
+        scored = q.mapInArrow(_broadcast_scorer(cands, k, measure, exclude_self, exact), _OUT)
         return scored.select("query_id", "rank", "item_id", "score")
     one_route = F.lit(0).alias("route")
     return top_k_routed(
@@ -209,4 +218,5 @@ def top_k(
         exclude_self,
         query_block,
         candidate_block,
+        exact=exact,
     )
