@@ -101,7 +101,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most_rows: int = 8_000)
     if good.all() or not good.any():
         share = (good.sum() + 1) / (len(good) + 2)
         return QualityModel(np.zeros(DIMENSIONS), 0.0, 1.0, float(np.log(share / (1 - share))))
-    held_back = np.arange(len(good)) % 4 == 0
+    held_back = np.random.default_rng(5).random(len(good)) < 0.25
     ratio = log_count_ratios(sample, ~held_back)
     weights, bias = dual_coordinate_descent(sample, ~held_back, ratio)
     weights = weights * ratio
