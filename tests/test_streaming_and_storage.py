@@ -119,6 +119,37 @@ def test_raw_reader_reads_csv_exports(spark, data_root):
     assert clean_sales(a).count() == clean_sales(read_raw_sales(spark, f"{data_root}/sf0.001/pharmacy_sales.parquet")).count()
 
 
+def test_raw_reader_checks_every_file(spark, data_root):
+    d = tempfile.mkdtemp(prefix="raw-")
+    first, second = _split_export(f"{data_root}/sf0.001/pharmacy_sales.parquet", 2)
+    pq.write_table(first, f"{d}/a.parquet")
+    pq.write_table(second.drop(["brand_id"]), f"{d}/b.parquet")
+    with pytest.raises(Exception, match="lacks column.*: brand_id"):
+        clean_sales(read_raw_sales(spark, d)).collect()
+
+
+def test_raw_reader_follows_each_csv_header(spark, data_root):
+    d = tempfile.mkdtemp(prefix="csv files-")
+    first, second = _split_export(f"{data_root}/sf0.001/pharmacy_sales.parquet", 2)
+    first.to_pandas().to_csv(f"{d}/a.csv", index=False)
+    second.select(list(reversed(second.column_names))).to_pandas().to_csv(f"{d}/b.csv", index=False)
+    whole = pa.concat_tables([first, second]).to_pandas()
+    os.mkdir(f"{d}/whole")
+    whole.to_csv(f"{d}/whole/all.csv", index=False)
+    _same(read_raw_sales(spark, f"{d}/*.csv", fmt="csv"), read_raw_sales(spark, f"{d}/whole", fmt="csv"))
+    second.drop(["brand_id"]).to_pandas().to_csv(f"{d}/c.csv", index=False)
+    with pytest.raises(MissingColumnsError, match="brand_id"):
+        read_raw_sales(spark, f"{d}/*.csv", fmt="csv")
+
+
+def test_upsert_takes_exports_without_row_numbers(spark, data_root):
+    d, root = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="table-") + "/clean"
+    table = pq.read_table(f"{data_root}/sf0.001/pharmacy_sales.parquet").drop(["__index_level_0__"])
+    pq.write_table(table, f"{d}/a.parquet")
+    assert len(upsert_export(spark, d, root)) == 1 and upsert_export(spark, d, root) == []
+    _same(clean_sales_table(spark, root).drop("export_id", "export_row"), clean_sales(read_raw_sales(spark, d)))
+
+
 def test_publish_refuses_then_versions(spark):
     root = tempfile.mkdtemp(prefix="pub-") + "/table"
     publish_table(spark.range(3), root)

@@ -125,3 +125,11 @@ def test_numbers_stay_dense_over_many_wide_rows(spark):
     rows = spark.range(1_000_000).select(F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
     found = number_rows(rows, [F.col("k")], partitions=20)
     assert found.agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()[:] == (1_000_000, 1, 1_000_000)
+
+
+def test_blocked_top_k_joins_on_block_numbers(spark, capsys):
+    rows = spark.range(300).select("id", F.array(F.rand(1), F.rand(2)).alias("vec"))
+    top_k(rows, rows, 3, query_block=50, candidate_block=50, broadcast_limit=0).explain()
+    plan = capsys.readouterr().out
+    assert "HashJoin" in plan or "SortMergeJoin" in plan
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan

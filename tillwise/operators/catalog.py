@@ -7,10 +7,11 @@ Identical catalogue rows count once; a product with two different names gives tw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.names import strip_codes
+from tillwise.operators.ordering import number_rows
 
 
 def clean_product_names(catalog: DataFrame) -> DataFrame:
@@ -39,6 +40,4 @@ def products_by_ids(ids: DataFrame, names: DataFrame) -> DataFrame:
     """Catalogue entries whose id is in `ids` (one column, product_id), numbered by id then name."""
     wanted = ids.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     rows = names.join(wanted, "product_id", "left_semi")
-    # Sorting the (small) result globally is the feature: positions run over all rows.
-    order = Window.orderBy(F.col("product_id").asc(), F.col("name").asc_nulls_first())
-    return rows.select(F.row_number().over(order).alias("position"), "product_id", "name")
+    return number_rows(rows, [F.col("product_id").asc(), F.col("name").asc_nulls_first()]).select("position", "product_id", "name")

@@ -122,6 +122,14 @@ def _route_blocks(df: DataFrame, block: int, name: str, sort: bool) -> DataFrame
     return grouped.select("route", (F.array_sort("b") if sort else F.col("b")).alias("b"))
 
 
+def _best_of_blocks(pairs: DataFrame, k: int, measure: str, exclude_self: bool, exact: bool) -> DataFrame:
+    """Score pairs of blocks (q, c) and keep the best k of each query over all of them."""
+    scored = pairs.mapInArrow(_scorer(k, measure, exclude_self, exact), _OUT)
+    best = Window.partitionBy("query_id").orderBy(F.col("skey").desc(), F.col("item_id").asc())
+    merged = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return merged.select("query_id", "rank", "item_id", "score")
+
+
 def top_k_routed(
     queries: DataFrame,
     candidates: DataFrame,
@@ -142,11 +150,7 @@ def top_k_routed(
     qb = _route_blocks(queries, query_block, "_qb", sort=False).withColumnRenamed("b", "q")
     if broadcast_candidates:
         cb = F.broadcast(cb)
-    pairs = qb.join(cb, "route").select("q", "c")
-    scored = pairs.mapInArrow(_scorer(k, measure, exclude_self, exact), _OUT)
-    best = Window.partitionBy("query_id").orderBy(F.col("skey").desc(), F.col("item_id").asc())
-    merged = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return merged.select("query_id", "rank", "item_id", "score")
+    return _best_of_blocks(qb.join(cb, "route").select("q", "c"), k, measure, exclude_self, exact)
 
 
 def _broadcast_scorer(cands, k: int, measure: str, exclude_self: bool, exact: bool = False):
@@ -193,7 +197,8 @@ def top_k(
 
     When the candidates' vector data is below `broadcast_limit` bytes (checked with a count),
     they are broadcast once and each query partition is scored where it lies: no
-    shuffle at all. Otherwise both sides are blocked and joined (see top_k_routed).
+    shuffle at all. Otherwise both sides are packed into blocks, and joined on the number of
+    the candidates' block.
     """
     stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
     if (stats["n"] or 0) * (stats["d"] or 1) * 8 <= broadcast_limit:
@@ -209,14 +214,11 @@ def top_k(
             q = q.repartition(spark.sparkContext.defaultParallelism)
         scored = q.mapInArrow(_broadcast_scorer(cands, k, measure, exclude_self, exact), _OUT)
         return scored.select("query_id", "rank", "item_id", "score")
-    one_route = F.lit(0).alias("route")
-    return top_k_routed(
-        queries.select("id", "vec", one_route),
-        candidates.select("id", "vec", one_route),
-        k,
-        measure,
-        exclude_self,
-        query_block,
-        candidate_block,
-        exact=exact,
-    )
+    # Every block of queries visits every block of candidates, by the number of the latter.
+    candidate_blocks = max(1, -(-stats["n"] // candidate_block))
+    query_blocks = max(1, -(-queries.count() // query_block))
+    packed = F.collect_list(F.struct("id", "vec"))
+    cb = candidates.groupBy(F.pmod(F.xxhash64("id"), F.lit(candidate_blocks)).alias("block")).agg(F.array_sort(packed).alias("c"))
+    qb = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("_qb")).agg(packed.alias("q"))
+    visits = qb.select("q", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(candidate_blocks - 1).cast("long"))).alias("block"))
+    return _best_of_blocks(visits.join(cb, "block").select("q", "c"), k, measure, exclude_self, exact)
