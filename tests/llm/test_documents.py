@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pyspark.sql.functions as F
 
 from tillwise.llm.chat import rotate_perspectives
 from tillwise.llm.decontamination import find_contamination, remove_contaminated
 from tillwise.llm.fingerprints import containment, fingerprint, likeness, merge, sketch
-from tillwise.llm.language_model import score_texts
+from tillwise.llm.language_model import Symbols, fit, score_texts
 from tillwise.llm.quality import fit_quality, score_quality
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -56,6 +57,14 @@ def test_likelihoods_beat_word_frequencies(spark):
     assert found[54].score > found[54].base_score and found[101].score < 0
 
 
+def test_language_model_learns_from_every_place(spark):
+    table = spark.range(0, 60, 1, 4).select(F.repeat(F.lit("the cat sat on the mat "), 4000).alias("text"))
+    symbols = Symbols(np.zeros(0, np.uint64))
+    model = fit(table, symbols, np.ones(len(symbols)), passes=1)
+    assert model.places == 60 * (6 * 4000 + 1)
+    assert all(np.isfinite(p).all() for p in model.parameters())
+
+
 def test_sketches(spark):
     words = [f"w{i}" for i in range(4000)]
     rows = [(" ".join(words), " ".join(words[1000:2000])), (None, ""), ("one two", "one two"), ("one two", None)]

@@ -11,6 +11,7 @@ each ending add up to one.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +50,10 @@ class LanguageModel:
     mixing: np.ndarray
     outputs: np.ndarray
     bias: np.ndarray
+    places: int = 0  # that each pass learned from
+
+    def parameters(self) -> list[np.ndarray]:
+        return [self.inputs, self.mixing, self.outputs, self.bias]
 
     def predicted(self, contexts: np.ndarray) -> np.ndarray:
         return self.inputs[contexts[:, 0]] @ self.mixing[0] + self.inputs[contexts[:, 1]] @ self.mixing[1]
@@ -95,71 +100,90 @@ def word_counts(documents: DataFrame, rare: int) -> DataFrame:
     return keep(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
 
 
-def training_events(documents: DataFrame, symbols: Symbols, share: float) -> np.ndarray:
-    """(symbol before the last, last symbol, next symbol) at a random `share` of all places."""
-
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch["text"]):
-                words, symbol, contexts, _ = with_contexts(part, symbols)
-                chosen = np.random.default_rng(len(words)).random(len(words)) < share
-                columns = [contexts[chosen, 0], contexts[chosen, 1], symbol[chosen]]
-                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int16)) for c in columns], ["a", "b", "c"])
-
-    table = documents.select("text").mapInArrow(run, "a short, b short, c short").toArrow()
-    return np.stack([table[c].to_numpy() for c in "abc"], axis=1).astype(np.int64)
-
-
-def fit(events: np.ndarray, symbols: Symbols, frequency: np.ndarray, size: int = 32, noise: int = 64, passes: int = 4, batch: int = 2048, rate: float = 0.08) -> LanguageModel:
-    """Noise-contrastive estimation with Adagrad; noise comes from the symbols' frequencies.
-
-    The bias starts at the log frequencies, so an untrained model is the unigram model."""
+def learn(model: LanguageModel, squares: list[np.ndarray], events: np.ndarray, spread: np.ndarray, random: np.random.Generator, noise: int = 64, batch: int = 2048, rate: float = 0.08) -> None:
+    """One pass of noise-contrastive estimation with Adagrad over events (symbol before the
+    last, last symbol, next symbol); noise comes from the symbols' frequencies."""
+    n = len(model.symbols)
+    inputs, mixing, outputs, bias = params = model.parameters()
+    log_noise = np.log(spread * noise).astype(np.float32)
+    order = random.permutation(len(events))
+    for at in range(0, len(order), batch):
+        a, b, c = events[order[at : at + batch]].T
+        vectors = model.predicted(np.stack((a, b), axis=1))
+        # One set of noise symbols serves the whole batch, so its logits are one product.
+        false = random.choice(n, noise, p=spread)
+        real = np.einsum("ij,ij->i", vectors, outputs[c]) + bias[c] - log_noise[c]
+        other = vectors @ outputs[false].T + bias[false] - log_noise[false]
+        real_slope = -1 / (1 + np.exp(np.clip(real, -30, 30)))
+        other_slope = 1 / (1 + np.exp(-np.clip(other, -30, 30)))
+        to_vector = real_slope[:, None] * outputs[c] + other_slope @ outputs[false]
+        slopes = [np.zeros_like(p) for p in params]
+        np.add.at(slopes[0], a, to_vector @ mixing[0].T)
+        np.add.at(slopes[0], b, to_vector @ mixing[1].T)
+        slopes[1][0], slopes[1][1] = inputs[a].T @ to_vector, inputs[b].T @ to_vector
+        np.add.at(slopes[2], c, real_slope[:, None] * vectors)
+        np.add.at(slopes[2], false, other_slope.T @ vectors)
+        slopes[3] += np.bincount(c, real_slope, n) + np.bincount(false, other_slope.sum(axis=0), n)
+        for p, square, slope in zip(params, squares, slopes):
+            slope /= len(a)
+            square += slope * slope
+            p -= np.float32(rate) * slope / np.sqrt(square)
+
+
+def fit(documents: DataFrame, symbols: Symbols, frequency: np.ndarray, size: int = 32, passes: int = 4) -> LanguageModel:
+    """Learn from every place of all texts.
+
+    In each pass every partition learns from its own texts, and the arrays of all partitions
+    are averaged by their numbers of places. The bias starts at the log frequencies, so an
+    untrained model is the unigram model."""
     random = np.random.default_rng(3)
     n = len(symbols)
     spread = frequency / frequency.sum()
-    log_noise = np.log(spread * noise).astype(np.float32)
-    scale = np.float32(0.1)
-    inputs, outputs = (random.standard_normal((n, size), np.float32) * scale for _ in range(2))
-    mixing = np.stack([np.eye(size, dtype=np.float32)] * 2)
-    bias = np.log(spread).astype(np.float32)
-    params = [inputs, mixing, outputs, bias]
-    squares = [np.full_like(p, 1e-2) for p in params]
-    model = LanguageModel(symbols, *params)
-    for _ in range(passes):
-        order = random.permutation(len(events))
-        for at in range(0, len(order), batch):
-            a, b, c = events[order[at : at + batch]].T
-            vectors = model.predicted(np.stack((a, b), axis=1))
-            # One set of noise symbols serves the whole batch, so its logits are one product.
-            false = random.choice(n, noise, p=spread)
-            real = np.einsum("ij,ij->i", vectors, outputs[c]) + bias[c] - log_noise[c]
-            other = vectors @ outputs[false].T + bias[false] - log_noise[false]
-            real_slope = -1 / (1 + np.exp(np.clip(real, -30, 30)))
-            other_slope = 1 / (1 + np.exp(-np.clip(other, -30, 30)))
-            to_vector = real_slope[:, None] * outputs[c] + other_slope @ outputs[false]
-            slopes = [np.zeros_like(p) for p in params]
-            np.add.at(slopes[0], a, to_vector @ mixing[0].T)
-            np.add.at(slopes[0], b, to_vector @ mixing[1].T)
-            slopes[1][0], slopes[1][1] = inputs[a].T @ to_vector, inputs[b].T @ to_vector
-            np.add.at(slopes[2], c, real_slope[:, None] * vectors)
-            np.add.at(slopes[2], false, other_slope.T @ vectors)
-            slopes[3] += np.bincount(c, real_slope, n) + np.bincount(false, other_slope.sum(axis=0), n)
-            for p, square, slope in zip(params, squares, slopes):
-                slope /= len(a)
-                square += slope * slope
-                p -= np.float32(rate) * slope / np.sqrt(square)
-    return model
-
-
-def score_texts(documents: DataFrame, training: Column, word_symbols: int = 256, dictionary: int = 200_000, most_events: int = 1_000_000) -> DataFrame:
+    inputs, outputs = (random.standard_normal((n, size), np.float32) * np.float32(0.1) for _ in range(2))
+    params = [inputs, np.stack([np.eye(size, dtype=np.float32)] * 2), outputs, np.log(spread).astype(np.float32)]
+    shapes = [p.shape for p in params] * 2
+    bounds = np.cumsum([0, *(int(np.prod(shape)) for shape in shapes)])
+    state = np.concatenate([p.ravel() for p in [*params, *(np.full_like(p, 1e-2) for p in params)]])
+    arrays = lambda flat: [flat[a:b].reshape(shape) for a, b, shape in zip(bounds, bounds[1:], shapes)]
+    places = 0
+
+    def one_pass(state: np.ndarray, nth: int):
+        def run(batches):
+            own, seen = state.copy(), 0
+            parts = arrays(own)
+            model = LanguageModel(symbols, *parts[:4])
+            for batch in batches:
+                for part in slices(batch["text"]):
+                    _, symbol, contexts, _ = with_contexts(part, symbols)
+                    learn(model, parts[4:], np.column_stack((contexts, symbol)), spread, np.random.default_rng((nth, len(symbol))))
+                    seen += len(symbol)
+            if seen:
+                columns = [pa.array(np.arange(len(own), dtype=np.int32)), pa.array(own.astype(np.float64) * seen), pa.array(np.full(len(own), seen))]
+                yield pa.RecordBatch.from_arrays(columns, ["at", "value", "places"])
+
+        return run
+
+    for nth in range(passes):
+        learned = documents.select("text").mapInArrow(one_pass(state, nth), "at int, value double, places long")
+        table = learned.groupBy("at").agg(F.sum("value").alias("value"), F.sum("places").alias("places")).toArrow()
+        if not len(table):
+            break
+        places = table["places"][0].as_py()
+        state = np.empty_like(state)
+        state[table["at"].to_numpy()] = table["value"].to_numpy() / places
+    return LanguageModel(symbols, *arrays(state)[:4], places)
+
+
+def score_texts(documents: DataFrame, training: Column, word_symbols: int = 256, dictionary: int = 200_000) -> DataFrame:
     """Score documents(doc_id, text, ...) by a model learned from the rows where `training`.
 
     Adds `likelihood`, a struct: n_tokens (words and the end), n_known (tokens that training
     texts have), train_tokens, base_score and score, the log10 probability of the whole text
     by smoothed word frequencies and by the model.
 
-    Counts cover all training texts; the neural part learns from about `most_events` places
-    spread evenly over them. Counts of the `dictionary` most frequent words go to every task,
+    Counts and the neural part cover all training texts. The most frequent words have symbols
+    of their own: `word_symbols`, or the square root of the number of distinct words if that
+    is more. Counts of the `dictionary` most frequent words go to every task,
     those of other words are joined. A null or empty text has one token, its end. Rows,
     repeated or not, are scored one by one; a null `training` leaves a row out of training.
     Without any training text all words are unknown. An existing column `likelihood` is
@@ -168,6 +192,7 @@ def score_texts(documents: DataFrame, training: Column, word_symbols: int = 256,
     learned = documents.where(training)
     counts = word_counts(learned, symbols.rare)
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    word_symbols = max(word_symbols, math.isqrt(distinct))
     frequent = counts.orderBy(F.desc("count"), "word").limit(dictionary).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words, endings, numbers = (frequent[c].to_numpy() for c in ("word", "ending", "count"))
     top = np.flatnonzero(endings >= 0)[:word_symbols]
@@ -179,8 +204,7 @@ def score_texts(documents: DataFrame, training: Column, word_symbols: int = 256,
         sizes[row["ending"]] = row["count"], row["words"]
     np.subtract.at(sizes, endings[top], np.stack((numbers[top], np.ones(len(top))), axis=1))
     frequency = np.concatenate((numbers[endings < 0][:1] if (endings < 0).any() else [0], numbers[top][np.argsort(words[top])], sizes[:, 0])) + 1.0
-    events = training_events(learned, symbols, min(1.0, most_events / max(total, 1)))
-    model = fit(events, symbols, frequency)
+    model = fit(learned, symbols, frequency)
     within = np.concatenate((np.zeros(1 + len(top)), -np.log10(sizes.sum(axis=1) + 1)))
 
     order = np.argsort(words)
