@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from tillwise.llm.chat import rotate_perspectives
 from tillwise.llm.decontamination import find_contamination
 from tillwise.llm.jaccard_join import similar_documents
 from tillwise.llm.language_model import score_texts
+from tillwise.llm.packing import pack
 from tillwise.llm.passages import near_repeated_passages
 from tillwise.llm.pieces import decode, encode
 from tillwise.llm.quality import fit_quality, score_quality
@@ -90,3 +93,19 @@ def subword_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat an earlier one."""
     return near_repeated_passages(read(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in training sequences of 4096 tokens: which piece lies where, with a
+    checksum of its tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = pack(read(spark, tables_dir, "documents"), file.read(), end_token=2)
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
