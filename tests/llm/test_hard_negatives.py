@@ -6,6 +6,8 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pyspark.sql.functions as F
 import pytest
 
@@ -31,9 +33,7 @@ def by_all_pairs(rows, anchors, scale=256):
     return sorted(out)
 
 
-@pytest.mark.parametrize("cells", [1 << 21, 500])
-def test_equals_all_pairs(spark, monkeypatch, cells):
-    monkeypatch.setattr(hard_negatives, "CELLS", cells)
+def test_equals_all_pairs(spark):
     rnd = random.Random(8)
     eighths = lambda: [rnd.randrange(-8, 12) / 8 for _ in range(4)]
     common = [0.5, 0.25, -0.5, 1.0]
@@ -47,6 +47,18 @@ def test_equals_all_pairs(spark, monkeypatch, cells):
     assert mine_hard_negatives(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+@pytest.mark.parametrize("cells", [1 << 21, 500, 1])
+def test_blocks_scored_in_parts(monkeypatch, cells):
+    monkeypatch.setattr(hard_negatives, "CELLS", cells)
+    rnd = random.Random(2)
+    rows = [(i, [rnd.randrange(-4, 9) / 8 for _ in range(3)], rnd.randrange(3)) for i in range(150)]
+    table = pa.table({"id": [r[0] for r in rows], "vector": pa.array([r[1] for r in rows]), "label": [r[2] for r in rows]})
+    keys = hard_negatives.candidates(table.slice(0, 40), table, 256, 5, 5, 0.8)
+    batches = [pa.record_batch([pa.array(part, pa.binary())], ["key"]) for part in np.array_split(np.array(sorted(map(bytes, keys)), object), 7)]
+    found = [row for b in hard_negatives.windows(5, 5, 80, 100)(batches) for row in zip(*(c.to_pylist() for c in b.columns))]
+    assert sorted(found) == by_all_pairs(rows, lambda i: i < 40)
+
+
 def test_real_vectors_in_many_blocks(spark, data_root, monkeypatch):
     monkeypatch.setattr(hard_negatives, "ROWS", 90)
     monkeypatch.setattr(hard_negatives, "ANCHORS", 7)

@@ -16,6 +16,7 @@ from tillwise.llm.passages import near_repeated_passages
 from tillwise.llm.pieces import decode, encode
 from tillwise.llm.quality import fit_quality, score_quality
 from tillwise.llm.repeated_text import cut_repeats
+from tillwise.llm.search import rank_documents
 from tillwise.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -109,3 +110,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item."""
+    return rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
