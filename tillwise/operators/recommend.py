@@ -39,7 +39,7 @@ def recommend(customer_factors: DataFrame, product_factors: DataFrame, n: int =
     return out.select(F.col("query_id").alias("user_id"), "rank", "item_id", "score")
 
 
-def recommend_for(customers: DataFrame, customer_factors: DataFrame, product_factors: DataFrame, n: int = 3) -> DataFrame:
+def recommend_for(customers: DataFrame, customer_factors: DataFrame, product_factors: DataFrame, n: int = 3, exact: bool = False) -> DataFrame:
     """Top-n for chosen customers only: restrict the factor table first, then rank.
 
     `customers` has a contact_id column; nulls, repeats and customers without factors
@@ -47,7 +47,7 @@ def recommend_for(customers: DataFrame, customer_factors: DataFrame, product_fac
     """
     wanted = customers.select("contact_id").filter(F.col("contact_id").isNotNull()).distinct()
     chosen = customer_factors.join(wanted, "contact_id", "left_semi")
-    return recommend(chosen, product_factors, n)
+    return recommend(chosen, product_factors, n, exact)
 
 
 def ranked_lists(recs: DataFrame) -> DataFrame:

@@ -38,10 +38,11 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return pv.filter(~is_zero(F.col("vector"))).select(F.col("product_id").alias("id"), F.col("vector").alias("vec"))
 
 
-def similar_products(vectors: DataFrame, query_ids: DataFrame | None = None, n: int = 5) -> DataFrame:
+def similar_products(vectors: DataFrame, query_ids: DataFrame | None = None, n: int = 5, exact: bool = False) -> DataFrame:
     """Top-n most similar other products for each query product (all when query_ids is None).
 
     `query_ids` has a product_id column; ids without a usable vector give no rows.
+    Similarities equal at 6 places are ties, won by the smaller product id, unless `exact`.
     """
     cands = usable_vectors(vectors)
     if query_ids is None:
@@ -49,7 +50,7 @@ def similar_products(vectors: DataFrame, query_ids: DataFrame | None = None, n:
     else:
         wanted = query_ids.select(F.col("product_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
         queries = cands.join(wanted, "id", "left_semi")
-    out = top_k(queries, cands, n, COSINE, exclude_self=True)
+    out = top_k(queries, cands, n, COSINE, exclude_self=True, exact=exact)
     return out.select("query_id", "rank", F.col("item_id").alias("product_id"), F.col("score").alias("similarity"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import baskets as basket_ops
-from tillwise.operators import splits
+from tillwise.operators import cooccurrence, splits
 from tillwise.plans import common
 from tillwise.plans.sales import BASKET_LINES_SQL, CLEAN_SALES_SQL, CUSTOMER_INTERACTIONS_SQL, RECENT_INTERACTIONS_SQL
 
@@ -52,6 +52,12 @@ def split_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return built.select(side.alias("side"), *built.columns)
 
 
+def basket_cooccurrence_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products most often in the same basket as each product."""
+    sets = cooccurrence.product_sets(common.basket_lines(spark, tables_dir))
+    return cooccurrence.most_together(cooccurrence.pair_counts(sets), 5)
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of what these jobs return, over views named after the tables.
 
@@ -80,3 +86,10 @@ SPLIT_INTERACTION_ROWS_SQL = (
     f"{_ROW_TEXT} || '#' || CAST(copy AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < 0.9 THEN 'train' ELSE 'test' END AS side "
     f"FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(_ROW_COLS)}) AS copy FROM ({RECENT_INTERACTIONS_SQL}) r) t"
 )
+_SETS_SQL = f"SELECT DISTINCT sale_date, shop_id, contact_id, CAST(product_id AS BIGINT) AS p FROM ({BASKET_LINES_SQL}) l"
+BASKET_COOCCURRENCE_TOP_SQL = (
+    f"WITH s AS ({_SETS_SQL}), t AS (SELECT a.p AS query_id, b.p AS product_id, count(*) AS baskets FROM s a "
+    "JOIN s b USING (sale_date, shop_id, contact_id) WHERE a.p <> b.p GROUP BY a.p, b.p), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY baskets DESC, product_id) AS n FROM t) "
+    "SELECT query_id, CAST(n AS INTEGER) AS rank, product_id, baskets FROM r WHERE n <= 5"
+)

@@ -8,6 +8,7 @@ from tillwise.operators.catalog import product_names
 from tillwise.operators.cleaning import clean_sales
 from tillwise.operators.interactions import recent_rows, split_recent_weeks, to_basket_lines, to_interactions
 from tillwise.sources.raw_sales import read_raw_sales
+from tillwise.sources.storage import keep
 from tillwise.sources.tables import read_table, table_path
 
 
@@ -19,6 +20,12 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_sales(raw_sales(spark, tables_dir))
 
 
+def kept_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean sales as a table of their own, for jobs that read them more than once: the
+    export is parsed only here."""
+    return keep(clean(spark, tables_dir), "clean_sales")
+
+
 def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_interactions(clean(spark, tables_dir))
 

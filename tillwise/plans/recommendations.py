@@ -75,7 +75,10 @@ def align_history_with_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.ranking_metrics(align_history_with_recs(spark, tables_dir), "recommended", "actual", 5)
+    """Quality of the recommended lists, judged by what each customer bought recently."""
+    cf, pf = _factors(spark, tables_dir)
+    hits = metrics.list_hits(recommend(cf, pf, 5), common.recent_interactions(spark, tables_dir))
+    return metrics.one_row_per_metric(metrics.ranking_quality(hits))
 
 
 def ranking_metrics_reference_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,14 +92,10 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def popularity_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metrics of offering the five most bought products to every recent customer.
-
-    The five-item list is a scalar subquery (bounded by its n), not a join."""
-    top = profile.most_bought(common.clean(spark, tables_dir), 5)
-    offer = top.agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "product_id"))), lambda e: e["product_id"])).scalar()
-    history = purchase_history(common.recent_interactions(spark, tables_dir))
-    offered = history.select(offer.alias("predicted"), F.col("items").alias("relevant"))
-    return metrics.ranking_metrics(offered, "predicted", "relevant", 5)
+    """Metrics of offering the five most bought products to every recent customer."""
+    top = profile.most_bought(common.clean(spark, tables_dir), 5).withColumnRenamed("product_id", "item_id")
+    hits = metrics.common_list_hits(top, common.recent_interactions(spark, tables_dir))
+    return metrics.one_row_per_metric(metrics.ranking_quality(hits))
 
 
 # ---------------------------------------------------------------------------------------

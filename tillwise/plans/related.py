@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.catalog import attach_names
-from tillwise.operators.recommend import recommend_for
 from tillwise.operators.similarity import approx_similar_products as approx_op
 from tillwise.operators.similarity import similar_products as similar_op
 from tillwise.operators.similarity import usable_vectors
+from tillwise.operators.till import answer_requests
 from tillwise.plans import common
 from tillwise.plans.catalog import PRODUCT_NAMES_SQL
 from tillwise.plans.recommendations import RECOMMEND_FOR_REQUESTED_CUSTOMERS_SQL
@@ -36,28 +36,15 @@ def approx_similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def till_recommendations(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """Two separate named lists per request: for the customer and for the scanned product.
-
-    Each list is ranked once per distinct customer or product, then joined back to the
-    requests, so retried requests and busy customers cost no extra ranking work.
-    """
-    requests = common.table(spark, tables_dir, "till_requests")
-    cf = common.table(spark, tables_dir, "customer_factors")
-    pf = common.table(spark, tables_dir, "product_factors")
-    by_customer = recommend_for(requests, cf, pf, n)
-    by_product = similar_op(common.table(spark, tables_dir, "product_vectors"), requests, n)
-    req = requests.select("request_id", "contact_id", "product_id")
-    cust = req.filter(F.col("contact_id").isNotNull()).join(
-        by_customer, req["contact_id"] == by_customer["user_id"], "inner"
-    ).select("request_id", F.lit("customer").alias("source"), "rank", F.col("item_id").alias("product_id"), "score")
-    prod = (
-        req.filter(F.col("product_id").isNotNull())
-        .withColumnRenamed("product_id", "scanned")
-        .join(by_product, F.col("scanned") == by_product["query_id"], "inner")
-        .select("request_id", F.lit("product").alias("source"), "rank", "product_id", F.col("similarity").alias("score"))
+    """Two separate named lists per request: for the customer and for the scanned product."""
+    return answer_requests(
+        common.table(spark, tables_dir, "till_requests"),
+        common.table(spark, tables_dir, "customer_factors"),
+        common.table(spark, tables_dir, "product_factors"),
+        common.table(spark, tables_dir, "product_vectors"),
+        common.names(spark, tables_dir),
+        n,
     )
-    named = attach_names(cust.unionByName(prod), common.names(spark, tables_dir), "product_id", "inner")
-    return named.select("request_id", "source", "rank", "product_id", "name", "score")
 
 
 def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

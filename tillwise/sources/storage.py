@@ -32,6 +32,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tillwise-work/{name}-{uuid.uuid4().hex}"
 
 
+def keep(df, name: str):
+    """Write df to a fresh work folder and read it back: later steps start from the files, so
+    nothing upstream runs twice and a lost executor takes no finished work with it."""
+    path = f"{work_path(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
