@@ -19,7 +19,8 @@ from tillwise.sources.schemas import EXPORT_ROW_COLUMN, ID_COLUMNS, RAW_SALES_CO
 # Columns that make a parsed line invalid when they hold exactly -1.
 SENTINEL_COLUMNS = ("quantity", "product_id", "product_sub_category_id", "product_category_id")
 
-_REASON = "_reason"
+#: Begins the error of a line that strict cleaning stops at; its first bad column follows.
+UNPARSABLE = "unparsable line:"
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
@@ -78,6 +79,14 @@ def clean_sales(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return _clean_of(_parsed(raw), carry)
 
 
+def clean_sales_strict(raw: DataFrame) -> DataFrame:
+    """As clean_sales, but a line that cannot be parsed fails the job, naming its column."""
+    parsed = _parsed(raw)
+    stop = F.raise_error(F.concat(F.lit(f"{UNPARSABLE} "), _first_failure())).cast("boolean")
+    typed = [F.col(f"_p_{c}").alias(c) for c in RAW_SALES_COLUMNS]
+    return parsed.filter(F.when(_parses(), _not_sentinel()).otherwise(stop)).select(*typed)
+
+
 def sales_rejects(raw: DataFrame) -> DataFrame:
     """Raw lines that cannot be parsed, unchanged, with the first failing column as reason."""
     return _rejects_of(_parsed(raw))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import catalog
 from tillwise.plans import common
+from tillwise.sources.catalog_csv import read_catalog_csv
 
 
 def clean_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,6 +21,11 @@ def products_by_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.products_by_ids(common.table(spark, tables_dir, "till_requests"), common.names(spark, tables_dir))
 
 
+def load_catalog_csv(spark: SparkSession, delivery: str) -> DataFrame:
+    """The catalogue of a CSV delivery, with display names."""
+    return catalog.clean_product_names(read_catalog_csv(spark, delivery))
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of what these jobs return, over views named after the tables.
 

@@ -93,6 +93,22 @@ def commit_version(spark: SparkSession, root: str, version: str) -> None:
     touch(spark, f"{root.rstrip('/')}/{_COMMITS}/{version}")
 
 
+def open_run(spark: SparkSession, root: str, overwrite: bool) -> str:
+    """The folder for a job of several steps: that of a run which did not end, or a new one.
+
+    A root with an ended run, or with anything else, is refused unless overwriting. A run ends
+    with commit_version on its folder's name; readers find the last ended one."""
+    root = root.rstrip("/")
+    fs, begun = filesystem(spark, f"{root}/_begun")
+    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(begun)) if fs.exists(begun) else []
+    ended = committed_versions(spark, root)
+    if names and names[-1] not in ended:
+        return f"{root}/{names[-1]}"
+    run = new_version(spark, root, overwrite)
+    touch(spark, f"{root}/_begun/{run}")
+    return f"{root}/{run}"
+
+
 def latest_version_path(spark: SparkSession, root: str) -> str:
     versions = committed_versions(spark, root)
     if not versions:
