@@ -23,14 +23,16 @@ def to_interactions(sales: DataFrame) -> DataFrame:
     )
 
 
-def to_basket_lines(sales: DataFrame) -> DataFrame:
-    """Clean lines with the sale day as a date and the product id as a text token."""
+def to_basket_lines(sales: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Clean lines with the sale day as a date and the product id as a text token, and any
+    columns named in `carry`."""
     return sales.select(
         F.to_date("sale_date_date").alias("sale_date"),
         "contact_id",
         "shop_id",
         F.col("product_id").cast("string").alias("product_id"),
         "quantity",
+        *carry,
     )
 
 

@@ -39,6 +39,8 @@ CANDIDATE_BLOCK = 4096
 BROADCAST_BYTES = 64 * 1024 * 1024
 # Query sides below this many bytes of vector data are spread over all cores first.
 SPREAD_BYTES = 256 * 1024 * 1024
+# So few queries are scored where they lie.
+FEW_QUERIES = 64
 
 _OUT = "query_id long, item_id long, score double, skey long, rank int"
 
@@ -162,7 +164,7 @@ def _broadcast_scorer(cands, k: int, measure: str, exclude_self: bool, exact: bo
         chunk = max(1, 4_000_000 // max(1, len(c_ids)))
         for batch in batches:
             n = batch.num_rows
-            if n == 0:
+            if n == 0 or len(c_ids) == 0:
                 continue
             ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
             vec = batch.column("vec").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -200,23 +202,27 @@ def top_k(
     shuffle at all. Otherwise both sides are packed into blocks, and joined on the number of
     the candidates' block.
     """
-    stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).first()
-    if (stats["n"] or 0) * (stats["d"] or 1) * 8 <= broadcast_limit:
+    # One job counts both sides.
+    size = [F.count(F.lit(1)).alias("n"), F.coalesce(F.max(F.size("vec")), F.lit(1)).alias("d")]
+    sides = candidates.agg(F.lit(0).alias("side"), *size).unionAll(queries.agg(F.lit(1).alias("side"), *size)).collect()
+    stats, asked = sorted(sides, key=lambda row: row["side"])
+    if stats["n"] * stats["d"] * 8 <= broadcast_limit:
         spark = queries.sparkSession
-        rows = candidates.orderBy("id").collect()  # bounded by the size check above
-        c_ids = np.array([r["id"] for r in rows], dtype=np.int64)
-        c = np.array([r["vec"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
-        cands = spark.sparkContext.broadcast((c_ids, c))
+        rows = candidates.select("id", F.col("vec").cast("array<double>").alias("vec")).toArrow()  # bounded by the size check above
+        c_ids = rows["id"].to_numpy().astype(np.int64)
+        order = np.argsort(c_ids, kind="stable")
+        c = rows["vec"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(c_ids), -1) if len(c_ids) else np.zeros((0, 0))
+        cands = spark.sparkContext.broadcast((c_ids[order], c[order]))
         q = queries.select("id", F.col("vec").cast("array<double>").alias("vec"))
-        # A small query side (by count) is spread over all cores before scoring; a large
-        # one already has many partitions and is scored where it lies.
-        if queries.count() * (stats["d"] or 1) * 8 <= SPREAD_BYTES:
+        # A small query side (by count) is spread over all cores before scoring, unless a task
+        # or two score it faster; a large one already has many partitions.
+        if FEW_QUERIES < asked["n"] and asked["n"] * stats["d"] * 8 <= SPREAD_BYTES:
             q = q.repartition(spark.sparkContext.defaultParallelism)
         scored = q.mapInArrow(_broadcast_scorer(cands, k, measure, exclude_self, exact), _OUT)
         return scored.select("query_id", "rank", "item_id", "score")
     # Every block of queries visits every block of candidates, by the number of the latter.
     candidate_blocks = max(1, -(-stats["n"] // candidate_block))
-    query_blocks = max(1, -(-queries.count() // query_block))
+    query_blocks = max(1, -(-asked["n"] // query_block))
     packed = F.collect_list(F.struct("id", "vec"))
     cb = candidates.groupBy(F.pmod(F.xxhash64("id"), F.lit(candidate_blocks)).alias("block")).agg(F.array_sort(packed).alias("c"))
     qb = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("_qb")).agg(packed.alias("q"))

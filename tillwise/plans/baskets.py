@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import baskets as basket_ops
 from tillwise.operators import cooccurrence, splits
+from tillwise.operators.cleaning import clean_sales
+from tillwise.operators.interactions import to_basket_lines
 from tillwise.plans import common
-from tillwise.plans.sales import BASKET_LINES_SQL, CLEAN_SALES_SQL, CUSTOMER_INTERACTIONS_SQL, RECENT_INTERACTIONS_SQL
+from tillwise.plans.sales import BASKET_LINES_SQL, CLEAN_SALES_SQL, CUSTOMER_INTERACTIONS_SQL, ORDERED_LINES_SQL, RECENT_INTERACTIONS_SQL
+from tillwise.sources.schemas import EXPORT_ROW_COLUMN
 
 
 def split_interaction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +46,13 @@ def build_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket_ops.build_baskets(common.basket_lines(spark, tables_dir))
 
 
+def baskets_in_till_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baskets whose products keep the order of the export's row numbers."""
+    raw = common.raw_sales(spark, tables_dir, keep_row_number=True)
+    lines = to_basket_lines(clean_sales(raw, carry=(EXPORT_ROW_COLUMN,)), carry=(EXPORT_ROW_COLUMN,))
+    return basket_ops.build_ordered_baskets(lines, EXPORT_ROW_COLUMN)
+
+
 def split_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and validation baskets. A basket belongs to one customer and a side is a
     function of the customer, so the baskets are built once (one shuffle) and each is
@@ -78,6 +88,11 @@ BUILD_BASKETS_SQL = (
     "CAST(count(*) AS INTEGER) AS n_products FROM (SELECT *, strftime(sale_date, '%Y-%m-%d') || '_' || CAST(shop_id AS VARCHAR) || '_' || "
     f"CAST(contact_id AS VARCHAR) AS order_id FROM ({BASKET_LINES_SQL}) b) k GROUP BY order_id, sale_date, shop_id, contact_id"
 )
+BASKETS_IN_TILL_ORDER_SQL = (
+    "SELECT strftime(day, '%Y-%m-%d') || '_' || shop_id || '_' || contact_id AS order_id, day AS sale_date, shop_id, contact_id, "
+    "list(CAST(product_id AS VARCHAR) ORDER BY place, product_id) AS products, CAST(count(*) AS INTEGER) AS n_products "
+    f"FROM ({ORDERED_LINES_SQL}) l GROUP BY day, shop_id, contact_id"
+)
 SPLIT_BASKETS_SQL = f"SELECT {_SIDE_SQL} AS side, * FROM ({BUILD_BASKETS_SQL}) b"
 _ROW_COLS = ("sale_date_date", "user_id", "item_id", "quantity", "week_of_year")
 _ROW_TEXT = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '\\N')" for c in _ROW_COLS)

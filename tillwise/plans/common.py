@@ -30,8 +30,14 @@ def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_interactions(clean(spark, tables_dir))
 
 
+def recent_of(sales: DataFrame, weeks: int = 15) -> DataFrame:
+    """Interactions of the recent weeks of clean sales."""
+    return recent_rows(split_recent_weeks(to_interactions(sales), weeks))
+
+
 def recent_interactions(spark: SparkSession, tables_dir: str, weeks: int = 15) -> DataFrame:
-    return recent_rows(split_recent_weeks(interactions(spark, tables_dir), weeks))
+    """Both the search for the largest week and its rows read the kept clean table."""
+    return recent_of(kept_sales(spark, tables_dir), weeks)
 
 
 def basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,11 +74,14 @@ def align_history_with_recs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.join(lists, "user_id", "inner").select("user_id", F.col("items").alias("actual"), "recommended")
 
 
+def _quality(recent: DataFrame, customer_factors: DataFrame, product_factors: DataFrame) -> DataFrame:
+    hits = metrics.list_hits(recommend(customer_factors, product_factors, 5), recent)
+    return metrics.one_row_per_metric(metrics.ranking_quality(hits))
+
+
 def ranking_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of the recommended lists, judged by what each customer bought recently."""
-    cf, pf = _factors(spark, tables_dir)
-    hits = metrics.list_hits(recommend(cf, pf, 5), common.recent_interactions(spark, tables_dir))
-    return metrics.one_row_per_metric(metrics.ranking_quality(hits))
+    return _quality(common.recent_interactions(spark, tables_dir), *_factors(spark, tables_dir))
 
 
 def ranking_metrics_reference_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,15 +90,16 @@ def ranking_metrics_reference_order(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    err = rmse_recent_weeks(spark, tables_dir).select(F.lit("rmse").alias("metric"), F.col("rmse").alias("value"))
-    return metrics.round_values(err.unionByName(ranking_metrics(spark, tables_dir)), 5)
+    recent, factors = common.recent_interactions(spark, tables_dir), _factors(spark, tables_dir)
+    err = metrics.rmse(score_op(recent, *factors)).select(F.lit("rmse").alias("metric"), F.col("rmse").alias("value"))
+    return metrics.round_values(err.unionByName(_quality(recent, *factors)), 5)
 
 
 def popularity_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of offering the five most bought products to every recent customer."""
-    top = profile.most_bought(common.clean(spark, tables_dir), 5).withColumnRenamed("product_id", "item_id")
-    hits = metrics.common_list_hits(top, common.recent_interactions(spark, tables_dir))
-    return metrics.one_row_per_metric(metrics.ranking_quality(hits))
+    sales = common.kept_sales(spark, tables_dir)
+    top = profile.most_bought(sales, 5).withColumnRenamed("product_id", "item_id")
+    return metrics.one_row_per_metric(metrics.ranking_quality(metrics.common_list_hits(top, common.recent_of(sales))))
 
 
 # ---------------------------------------------------------------------------------------
