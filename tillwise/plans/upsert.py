@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tillwise.operators.cleaning import clean_sales
 from tillwise.sources.raw_sales import read_raw_sales
 from tillwise.sources.schemas import CLEAN_SALES, EXPORT_ROW_COLUMN, RAW_SALES_COLUMNS
-from tillwise.streaming.commits import committed, read_committed, write_once
+from tillwise.streaming.commits import read_committed, write_each_once
 
 CLEAN_WITH_KEY = T.StructType(
     list(CLEAN_SALES.fields)
@@ -35,18 +35,11 @@ def export_fingerprints(raw: DataFrame) -> DataFrame:
 def upsert_export(spark: SparkSession, export_path: str, table_root: str) -> list[str]:
     """Merge every file of an export into the table; returns the export ids written."""
     raw = read_raw_sales(spark, export_path, keep_row_number=True, source_file="_file")
-    ids = export_fingerprints(raw).collect()  # one row per export file
-    known = committed(spark, table_root)
-    written = []
-    for row in ids:
-        if row["export_id"] in known:
-            continue
-        lines = raw.filter(F.col("_file") == row["_file"])
-        clean = clean_sales(lines.withColumnRenamed(EXPORT_ROW_COLUMN, "export_row"), carry=("export_row",))
-        keyed = clean.withColumn("export_id", F.lit(row["export_id"]))
-        if write_once(keyed.select(*CLEAN_WITH_KEY.fieldNames()), table_root, row["export_id"]):
-            written.append(row["export_id"])
-    return written
+    # One row per file. Files with the same content are one export: the first of them counts.
+    files = export_fingerprints(raw).groupBy("export_id").agg(F.min("_file").alias("_file"))
+    lines = raw.join(F.broadcast(files), "_file").withColumnRenamed(EXPORT_ROW_COLUMN, "export_row")
+    clean = clean_sales(lines, carry=("export_id", "export_row"))
+    return write_each_once(clean.select(*CLEAN_WITH_KEY.fieldNames()), table_root, "export_id")
 
 
 def clean_sales_table(spark: SparkSession, table_root: str) -> DataFrame:

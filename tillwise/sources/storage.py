@@ -56,24 +56,6 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, False).close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small metadata file (an index or a marker with content)."""
-    fs, jpath = filesystem(spark, path)
-    out = fs.create(jpath, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = filesystem(spark, path)
-    stream = fs.open(jpath)
-    jvm = spark.sparkContext._jvm
-    try:
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version names under a root, oldest first."""
     fs, jpath = filesystem(spark, f"{root.rstrip('/')}/{_COMMITS}")

@@ -52,14 +52,32 @@ def write_once(df: DataFrame, root: str, key: str, partition_by: list[str] | Non
     return True
 
 
+def write_each_once(df: DataFrame, root: str, keys: str) -> list[str]:
+    """Write the rows of every new key in the column `keys` at once, and commit key by key.
+
+    Returns the new keys. Their rows lie apart, so read_committed finds them as if each had
+    been written by itself."""
+    spark = df.sparkSession
+    known = committed(spark, root)
+    new = sorted(row[0] for row in df.select(keys).distinct().collect() if row[0] not in known)
+    if new:
+        run = uuid.uuid4().hex[:12]
+        tagged = df.where(F.col(keys).isin(new)).withColumn("part", F.concat_ws("-", keys, F.lit(run)))
+        tagged.write.mode("append").partitionBy("part").parquet(f"{root}/data")
+        for key in new:
+            touch(spark, f"{root}/_commits/{key}{_SEP}part={key}-{run}")
+    return new
+
+
 def read_committed_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
     """Committed attempts of a partitioned root (see write_once), as one DataFrame."""
-    attempts = [p.rsplit("/", 1)[-1] for p in committed(spark, root).values()]
+    attempts = [(p.rsplit("/", 1)[-1],) for p in committed(spark, root).values()]
     if not attempts:
         return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField("_attempt", T.StringType(), True)])
     df = spark.read.schema(full).parquet(f"{root}/data")
-    return df.filter(F.col("_attempt").isin(attempts)).drop("_attempt")
+    # A join, as a stream has more attempts every day: a filter would have to name them all.
+    return df.join(spark.createDataFrame(attempts, "_attempt string"), "_attempt", "left_semi").select(*schema.fieldNames())
 
 
 def read_committed(spark: SparkSession, root: str, schema, keys=None) -> DataFrame:
