@@ -18,6 +18,8 @@ from tillwise.llm.words import lower_ascii, RollingHash, SEGMENT, mix, shingles,
 
 BITS = 20
 DIMENSIONS = 1 << BITS
+#: Bytes of text whose features are held at once.
+SLICE = 1 << 20
 #: Bytes of a word's beginning and of its ending that make features of their own.
 BEGINNING, ENDING = 6, 3
 
@@ -48,7 +50,7 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def feature_slots(text: pa.Array) -> pa.Array:
     """The distinct feature slots of each text, ascending."""
     out = []
-    for part in slices(text):
+    for part in slices(text, most_bytes=SLICE):
         slots, owner = text_features(part)
         both = np.unique((owner << BITS) | slots)
         owner, slots = both >> BITS, both & (DIMENSIONS - 1)
@@ -63,7 +65,7 @@ def linear_scores(text: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.n
     used = np.flatnonzero(weights)
     column = np.full(DIMENSIONS, len(used), np.int32)
     column[used] = np.arange(len(used))
-    for part in slices(text):
+    for part in slices(text, most_bytes=SLICE):
         slots, owner = text_features(part)
         has = np.zeros((len(part), len(used) + 1), bool)
         has[owner, column[slots]] = True
