@@ -9,11 +9,13 @@ import tempfile
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from tillwise.operators import cooccurrence, metrics
+from tillwise.operators.fold_in import fold_in
 from tillwise.operators.purchase_dates import next_purchase, repeat_rates
 from tillwise.plans import outcomes
 from tillwise.plans.training import load_factor_model
@@ -134,3 +136,43 @@ def test_uptake_counts_offers_of_each_rank(spark, data_root):
     out = outcomes.recommendation_uptake_job(spark, f"{data_root}/odd", tempfile.mkdtemp(prefix="uptake-") + "/out")
     assert out.summary.agg(F.sum("offers"), F.sum("bought")).first() == out.offers.agg(F.count("*"), F.count("bought_on")).first()
     assert {r.source for r in out.summary.collect()} == {"customer", "product"}
+
+
+def test_rules_of_all_frequent_sets(spark):
+    rnd = random.Random(6)
+    baskets = [sorted({int(rnd.expovariate(0.4)) % 9 for _ in range(rnd.choice([1, 2, 5]))}) for _ in range(97)]
+    found = cooccurrence.basket_rules(spark.createDataFrame([(b,) for b in baskets], "products array<long>"), one_in=20).collect()
+    holding = lambda items: sum(set(items) <= set(b) for b in baskets)
+    expected = {}
+    for size in range(2, 10):
+        for items in itertools.combinations(range(9), size):
+            if holding(items) * 20 >= len(baskets):
+                for own in items:
+                    given = [i for i in items if i != own]
+                    confidence = holding(items) / holding(given)
+                    expected[",".join(map(str, given)), own] = (holding(items), confidence, confidence / (holding([own]) / len(baskets)))
+    assert {(r.given, r.product_id): pytest.approx(tuple(r)[2:]) for r in found} == expected
+    assert cooccurrence.basket_rules(spark.createDataFrame([], "products array<long>")).count() == 0
+
+
+def test_new_customers_factors_are_the_least_of_all(spark):
+    """Against every choice of the factors that are not 0."""
+    rnd = np.random.default_rng(4)
+    products = {i: np.maximum(rnd.normal(0.2, 0.5, 4), 0).round(3) for i in range(12)}
+    bought = {u: rnd.integers(0, 14, rnd.choice([1, 2, 9])).tolist() for u in range(40)}  # 12 and 13 have no factors
+    purchases = spark.createDataFrame([(u, i) for u, items in bought.items() for i in items], "user_id long, item_id long")
+    factors = spark.createDataFrame([(i, y.tolist()) for i, y in products.items()], "product_id long, features array<double>")
+    found = {r.contact_id: np.array(r.features) for r in fold_in(purchases, factors).collect()}
+    assert set(found) == {u for u, items in bought.items() if any(i in products for i in items)}
+    for user, x in found.items():
+        own = [products[i] for i in bought[user] if i in products]
+        loss = lambda v: sum((v @ y) ** 2 for y in products.values()) + sum((v @ y) ** 2 - 4 * (v @ y) for y in own) + 0.1 * len(own) * (v @ v)
+        a = sum(np.outer(y, y) for y in [*products.values(), *own]) + 0.1 * len(own) * np.eye(4)
+        b = 2 * sum(own)
+        least = loss(np.zeros(4))
+        for free in (list(c) for n in range(1, 5) for c in itertools.combinations(range(4), n)):
+            v = np.zeros(4)
+            v[free] = np.linalg.solve(a[np.ix_(free, free)], b[free])
+            if (v >= 0).all():
+                least = min(least, loss(v))
+        assert (x >= 0).all() and loss(x) == pytest.approx(least, abs=1e-9)

@@ -43,3 +43,50 @@ def next_purchase(asked: DataFrame, sales: DataFrame) -> DataFrame:
     # From the latest day on, and by range, so that a purchase on the very day counts too.
     later = Window.partitionBy(*keys).orderBy(F.col("day").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return both.withColumn("bought_on", F.min("bought_on").over(later)).where("asked_on IS NOT NULL").select(*keys, "asked_on", "bought_on")
+
+
+def repurchase_dates(sales: DataFrame) -> DataFrame:
+    """When each customer is due to buy a product again, by the median gap between the days on
+    which they bought it.
+
+    One row per customer and product with at least two such days; half days round up. The
+    anonymous customer is not one person and is left out."""
+    known = sales.where("contact_id <> -1").groupBy("contact_id", "product_id")
+    days = known.agg(F.sort_array(F.collect_set(F.to_date("sale_date_date"))).alias("days")).where("size(days) > 1")
+    count = F.size("days")
+    gaps = F.zip_with(F.slice("days", 2, count), F.slice("days", 1, count - 1), lambda day, before: F.datediff(day, before))
+    ordered = days.select("*", F.sort_array(gaps).alias("gaps"))
+    lower, upper = F.floor((F.size("gaps") - 1) / 2), F.floor(F.size("gaps") / 2)
+    middle = (F.get("gaps", lower.cast("int")) + F.get("gaps", upper.cast("int"))) / F.lit(2.0)
+    last = F.element_at("days", -1)
+    return ordered.select(
+        "contact_id",
+        "product_id",
+        F.size("days").cast("long").alias("purchase_days"),
+        last.alias("last_bought"),
+        middle.alias("typical_gap"),
+        F.date_add(last, F.ceil(middle).cast("int")).alias("due_on"),
+    )
+
+
+def request_effect(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """Number of different products a customer buys on days with and without a request.
+
+    `all` compares all days of known customers, `same_customers` the means of those who have
+    days of both kinds, so that it is not busy customers against others. Everything comes from
+    one row per customer."""
+    asked = requests.where("contact_id <> -1").select("contact_id", F.to_date("requested_at").alias("day"), F.lit(True).alias("asked")).distinct()
+    days = sales.where("contact_id <> -1").select("contact_id", F.to_date("sale_date_date").alias("day"), "product_id").distinct()
+    sizes = days.groupBy("contact_id", "day").agg(F.count(F.lit(1)).alias("size")).join(asked, ["contact_id", "day"], "left")
+    yes = F.col("asked").isNotNull()
+    sums = [f(F.when(kind, F.col("size"))).alias(n) for kind, n1, n2 in ((yes, "days_with", "with"), (~yes, "days_without", "without")) for f, n in ((F.count, n1), (F.sum, n2))]
+    customers = sizes.groupBy("contact_id").agg(*sums)
+    both = (F.col("days_with") > 0) & (F.col("days_without") > 0)
+    rows = []
+    for name, kind in (("with", True), ("without", False)):
+        number, total = F.col(f"days_{name}"), F.col(name)
+        for compared, chosen in (("all", number > 0), ("same_customers", both)):
+            mean = F.try_divide(F.sum(F.when(chosen, total)), F.sum(F.when(chosen, number))) if compared == "all" else F.avg(F.when(chosen, total / number))
+            values = (F.count_if(chosen), F.coalesce(F.sum(F.when(chosen, number)), F.lit(0)), mean)
+            rows.append(F.struct(F.lit(compared).alias("compared"), F.lit(kind).alias("asked"), *(v.alias(n) for v, n in zip(values, ("customers", "days", "mean_products")))))
+    return customers.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

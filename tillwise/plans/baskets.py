@@ -12,6 +12,7 @@ from tillwise.operators.interactions import to_basket_lines
 from tillwise.plans import common
 from tillwise.plans.sales import BASKET_LINES_SQL, CLEAN_SALES_SQL, CUSTOMER_INTERACTIONS_SQL, ORDERED_LINES_SQL, RECENT_INTERACTIONS_SQL
 from tillwise.sources.schemas import EXPORT_ROW_COLUMN
+from tillwise.sources.storage import keep
 
 
 def split_interaction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +69,11 @@ def basket_cooccurrence_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cooccurrence.most_together(cooccurrence.pair_counts(sets), 5)
 
 
+def basket_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which product is likely to join a basket, given everything already in it."""
+    return cooccurrence.basket_rules(keep(cooccurrence.product_sets(common.basket_lines(spark, tables_dir)), "product_sets"))
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of what these jobs return, over views named after the tables.
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillwise.operators import metrics, profile
 from tillwise.operators.baskets import purchase_history
 from tillwise.operators.catalog import attach_names
+from tillwise.operators.fold_in import fold_in
 from tillwise.operators.recommend import ranked_lists, recommend, recommend_for
 from tillwise.operators.recommend import score_pairs as score_op
 from tillwise.plans import common
 from tillwise.plans.baskets import RECENT_PURCHASE_HISTORY_SQL
 from tillwise.plans.catalog import PRODUCT_NAMES_SQL
 from tillwise.plans.sales import CLEAN_SALES_SQL, CUSTOMER_INTERACTIONS_SQL, RECENT_INTERACTIONS_SQL
-from tillwise.sources.storage import publish_table, read_published, work_path
+from tillwise.sources.storage import keep, publish_table, read_published, work_path
 
 
 def _factors(spark: SparkSession, tables_dir: str):
@@ -48,6 +49,16 @@ def recommend_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.select("user_id", "rank", "item_id", "name", "score")
 
 
+def offers_for_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three products for customers who bought recently but have no saved factors: theirs are
+    worked out from what they bought, without training the recommender again."""
+    cf, pf = _factors(spark, tables_dir)
+    bought = common.recent_interactions(spark, tables_dir).where("quantity IS NOT NULL AND user_id <> -1")
+    new = bought.join(cf.select(F.col("contact_id").alias("user_id")), "user_id", "left_anti")
+    # Read by the count of queries and by the scoring: solve once.
+    return recommend(keep(fold_in(new, pf), "new_customers"), pf, 3)
+
+
 def named_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top three per customer with saved factors; uncatalogued products keep a null name."""
     cf, pf = _factors(spark, tables_dir)

@@ -9,10 +9,12 @@ from tillwise.operators.catalog import attach_names
 from tillwise.operators.similarity import approx_similar_products as approx_op
 from tillwise.operators.similarity import similar_products as similar_op
 from tillwise.operators.similarity import usable_vectors
-from tillwise.operators.till import answer_requests
+from tillwise.operators.till import answer_requests, shop_favourites
 from tillwise.plans import common
 from tillwise.plans.catalog import PRODUCT_NAMES_SQL
 from tillwise.plans.recommendations import RECOMMEND_FOR_REQUESTED_CUSTOMERS_SQL
+from tillwise.plans.sales import CLEAN_SALES_SQL
+from tillwise.sources.storage import keep
 
 
 def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,6 +71,13 @@ def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reasons("customer", "contact_id", known_customers).unionByName(reasons("product", "product_id", known_products))
 
 
+def fallback_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three well-selling products of the shop for every request left without an answer."""
+    unanswered = unanswered_requests(spark, tables_dir).select("request_id").distinct()
+    requests = common.table(spark, tables_dir, "till_requests").join(unanswered, "request_id", "left_semi")
+    return shop_favourites(keep(requests, "unanswered"), common.kept_sales(spark, tables_dir), common.names(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of what these jobs return, over views named after the tables.
 
@@ -114,3 +123,13 @@ UNANSWERED_REQUESTS_SQL = (
     "FROM till_requests r) "
     "SELECT * FROM c WHERE reason IS NOT NULL UNION ALL SELECT * FROM p WHERE reason IS NOT NULL"
 )
+FALLBACK_OFFERS_SQL = (
+    f"WITH s AS (SELECT shop_id, product_id, count(*) AS n FROM ({CLEAN_SALES_SQL}) c GROUP BY shop_id, product_id), "
+    f"c AS (SELECT product_id, min(name) AS name, (SELECT sum(n) FROM s WHERE s.product_id = p.product_id) AS total FROM ({PRODUCT_NAMES_SQL}) p "
+    "WHERE name IS NOT NULL AND product_id IN (SELECT product_id FROM s) GROUP BY product_id), "
+    f"r AS (SELECT * FROM till_requests WHERE request_id IN (SELECT request_id FROM ({UNANSWERED_REQUESTS_SQL}) u)), "
+    "o AS (SELECT r.request_id, c.product_id, c.name, coalesce(s.n, 0) AS shop_lines, row_number() OVER (PARTITION BY r.request_id "
+    "ORDER BY coalesce(s.n, 0) DESC, c.total DESC, c.product_id) AS rank FROM r JOIN c ON c.product_id IS DISTINCT FROM r.product_id "
+    "LEFT JOIN s ON s.shop_id = r.shop_id AND s.product_id = c.product_id) "
+    "SELECT request_id, CAST(rank AS INTEGER) AS rank, product_id, name, shop_lines FROM o WHERE rank <= 3"
+)
