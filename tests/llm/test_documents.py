@@ -63,6 +63,10 @@ def test_language_model_learns_from_every_place(spark):
     model = fit(table, symbols, np.ones(len(symbols)), passes=1)
     assert model.places == 60 * (6 * 4000 + 1)
     assert all(np.isfinite(p).all() for p in model.parameters())
+    every = np.arange(len(symbols))
+    for context in [(0, 0), (3, 200), (3, 200)]:  # the last one from what is kept
+        chances = np.exp(model.log_probabilities(np.tile(context, (len(every), 1)), every))
+        assert math.isclose(chances.sum(), 1, rel_tol=1e-4)
 
 
 def test_sketches(spark):

@@ -12,7 +12,9 @@ each ending add up to one.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from tillwise.llm.links import keep
 from tillwise.llm.words import slices, words_and_endings
 
 ENDING = 3
+#: Contexts whose normalisation a worker keeps (12 bytes each).
+CONTEXTS = 1 << 21
 END_OF_TEXT = 1  # the hash that stands for the end of a text among the words
 
 
@@ -51,6 +55,7 @@ class LanguageModel:
     outputs: np.ndarray
     bias: np.ndarray
     places: int = 0  # that each pass learned from
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def parameters(self) -> list[np.ndarray]:
         return [self.inputs, self.mixing, self.outputs, self.bias]
@@ -58,19 +63,37 @@ class LanguageModel:
     def predicted(self, contexts: np.ndarray) -> np.ndarray:
         return self.inputs[contexts[:, 0]] @ self.mixing[0] + self.inputs[contexts[:, 1]] @ self.mixing[1]
 
-    def log_probabilities(self, contexts: np.ndarray, following: np.ndarray, batch: int = 8192) -> np.ndarray:
-        """Natural log probability of each following symbol; each distinct context is
-        normalised once."""
+    def log_probabilities(self, contexts: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """Natural log probability of each following symbol."""
         n = len(self.symbols)
         distinct, which = np.unique(contexts[:, 0] * n + contexts[:, 1], return_inverse=True)
         vectors = self.predicted(np.stack((distinct // n, distinct % n), axis=1))
-        total = np.empty(len(distinct), np.float32)
-        for at in range(0, len(distinct), batch):
-            logits = vectors[at : at + batch] @ self.outputs.T + self.bias
-            most = logits.max(axis=1, keepdims=True)
-            total[at : at + batch] = most[:, 0] + np.log(np.exp(logits - most).sum(axis=1))
+        # Contexts come back throughout the corpus, so a worker keeps what it has normalised.
+        codes, totals = remembered(self.name)
+        slot = distinct % len(codes)
+        total, new = totals[slot], np.flatnonzero(codes[slot] != distinct)
+        total[new] = self.log_totals(vectors[new])
+        codes[slot[new]], totals[slot[new]] = distinct[new], total[new]
         return np.einsum("ij,ij->i", vectors[which], self.outputs[following]) + self.bias[following] - total[which]
 
+    def log_totals(self, vectors: np.ndarray, batch: int = 512) -> np.ndarray:
+        """Log of the sum of all symbols' exponentiated logits, for each predicted vector."""
+        out = np.empty(len(vectors), np.float32)
+        for at in range(0, len(vectors), batch):
+            logits = vectors[at : at + batch] @ self.outputs.T
+            logits += self.bias
+            most = logits.max(axis=1, keepdims=True)
+            logits -= most
+            out[at : at + batch] = most[:, 0] + np.log(np.exp(logits, out=logits).sum(axis=1))
+        return out
+
+
+@lru_cache(maxsize=1)
+def remembered(name: str) -> tuple[np.ndarray, np.ndarray]:
+    """A worker's normalised contexts of the model of this name: codes, and logs of the totals.
+    A context has one place, which it may lose to another."""
+    return np.full(CONTEXTS, -1), np.zeros(CONTEXTS, np.float32)
+
 
 def with_contexts(part: pa.Array, symbols: Symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes with an end after each text, their symbols, the two symbols before each
@@ -100,40 +123,72 @@ def word_counts(documents: DataFrame, rare: int) -> DataFrame:
     return keep(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
 
 
-def learn(model: LanguageModel, squares: list[np.ndarray], events: np.ndarray, spread: np.ndarray, random: np.random.Generator, noise: int = 64, batch: int = 2048, rate: float = 0.08) -> None:
+def summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the values of each."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], np.add.reduceat(values[order], starts)
+
+
+def chance(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in place."""
+    logits *= np.float32(0.5)
+    np.tanh(logits, out=logits)
+    logits += np.float32(1)
+    logits *= np.float32(0.5)
+    return logits
+
+
+def learn(model: LanguageModel, squares: list[np.ndarray], events: np.ndarray, spread: np.ndarray, random: np.random.Generator, noise: int = 64, batch: int = 2048, rate: float = 0.3) -> None:
     """One pass of noise-contrastive estimation with Adagrad over events (symbol before the
-    last, last symbol, next symbol); noise comes from the symbols' frequencies."""
-    n = len(model.symbols)
-    inputs, mixing, outputs, bias = params = model.parameters()
-    log_noise = np.log(spread * noise).astype(np.float32)
+    last, last symbol, next symbol); noise comes from the symbols' frequencies. Each step
+    changes only the rows of symbols that occur in it."""
+    inputs, mixing, outputs, bias = model.parameters()
+    log_noise, steps = np.log(spread * noise).astype(np.float32), np.cumsum(spread)
+
+    def change(nth: int, rows, slope: np.ndarray) -> None:
+        own, square = model.parameters()[nth], squares[nth]
+        slope = slope / np.float32(len(a))
+        square[rows] += slope * slope
+        own[rows] -= np.float32(rate) * slope / np.sqrt(square[rows])
+
     order = random.permutation(len(events))
     for at in range(0, len(order), batch):
         a, b, c = events[order[at : at + batch]].T
-        vectors = model.predicted(np.stack((a, b), axis=1))
+        vectors = (inputs @ mixing[0])[a] + (inputs @ mixing[1])[b]
         # One set of noise symbols serves the whole batch, so its logits are one product.
-        false = random.choice(n, noise, p=spread)
-        real = np.einsum("ij,ij->i", vectors, outputs[c]) + bias[c] - log_noise[c]
-        other = vectors @ outputs[false].T + bias[false] - log_noise[false]
-        real_slope = -1 / (1 + np.exp(np.clip(real, -30, 30)))
-        other_slope = 1 / (1 + np.exp(-np.clip(other, -30, 30)))
-        to_vector = real_slope[:, None] * outputs[c] + other_slope @ outputs[false]
-        slopes = [np.zeros_like(p) for p in params]
-        np.add.at(slopes[0], a, to_vector @ mixing[0].T)
-        np.add.at(slopes[0], b, to_vector @ mixing[1].T)
-        slopes[1][0], slopes[1][1] = inputs[a].T @ to_vector, inputs[b].T @ to_vector
-        np.add.at(slopes[2], c, real_slope[:, None] * vectors)
-        np.add.at(slopes[2], false, other_slope.T @ vectors)
-        slopes[3] += np.bincount(c, real_slope, n) + np.bincount(false, other_slope.sum(axis=0), n)
-        for p, square, slope in zip(params, squares, slopes):
-            slope /= len(a)
-            square += slope * slope
-            p -= np.float32(rate) * slope / np.sqrt(square)
-
-
-def fit(documents: DataFrame, symbols: Symbols, frequency: np.ndarray, size: int = 32, passes: int = 4) -> LanguageModel:
+        false = np.minimum(np.searchsorted(steps, random.random(noise), "right"), len(bias) - 1)
+        right = outputs[c]
+        real = np.einsum("ij,ij->i", vectors, right) + (bias - log_noise)[c]
+        other = vectors @ outputs[false].T
+        other += (bias - log_noise)[false]
+        real_slope, other_slope = chance(real) - np.float32(1), chance(other)
+        to_vector = real_slope[:, None] * right + other_slope @ outputs[false]
+        by_a, by_b = summed(a, to_vector), summed(b, to_vector)
+        to_mixing = np.stack([inputs[rows].T @ sums for rows, sums in (by_a, by_b)])
+        rows, sums = summed(np.concatenate((by_a[0], by_b[0])), np.concatenate((by_a[1] @ mixing[0].T, by_b[1] @ mixing[1].T)))
+        change(0, rows, sums)
+        change(1, slice(None), to_mixing)
+        # The bias is learned as one more column of the output vectors.
+        to_outputs = np.column_stack((real_slope[:, None] * vectors, real_slope))
+        to_false = np.column_stack((other_slope.T @ vectors, other_slope.sum(axis=0)))
+        rows, sums = summed(np.concatenate((c, false)), np.concatenate((to_outputs, to_false)))
+        change(2, rows, sums[:, :-1])
+        change(3, rows, sums[:, -1])
+
+
+#: Values of the model's arrays that are added up together.
+CHUNK = 1024
+#: Texts are learned in this many parts, a few at a time: the arrays of the first few are soon
+#: put together, so the many that follow start from a common model.
+PARTS, ROUNDS = 8, ((0,), (1,), (2, 3), (4, 5, 6, 7))
+
+
+def fit(documents: DataFrame, symbols: Symbols, frequency: np.ndarray, size: int = 32, passes: int = 1) -> LanguageModel:
     """Learn from every place of all texts.
 
-    In each pass every partition learns from its own texts, and the arrays of all partitions
+    In each round every partition learns from its own texts, and the arrays of all partitions
     are averaged by their numbers of places. The bias starts at the log frequencies, so an
     untrained model is the unigram model."""
     random = np.random.default_rng(3)
@@ -145,33 +200,38 @@ def fit(documents: DataFrame, symbols: Symbols, frequency: np.ndarray, size: int
     bounds = np.cumsum([0, *(int(np.prod(shape)) for shape in shapes)])
     state = np.concatenate([p.ravel() for p in [*params, *(np.full_like(p, 1e-2) for p in params)]])
     arrays = lambda flat: [flat[a:b].reshape(shape) for a, b, shape in zip(bounds, bounds[1:], shapes)]
-    places = 0
 
-    def one_pass(state: np.ndarray, nth: int):
+    def one_round(state: np.ndarray, nth: int):
         def run(batches):
             own, seen = state.copy(), 0
             parts = arrays(own)
             model = LanguageModel(symbols, *parts[:4])
             for batch in batches:
-                for part in slices(batch["text"]):
+                for part in slices(batch["text"], most_bytes=2 << 20):
                     _, symbol, contexts, _ = with_contexts(part, symbols)
                     learn(model, parts[4:], np.column_stack((contexts, symbol)), spread, np.random.default_rng((nth, len(symbol))))
                     seen += len(symbol)
             if seen:
-                columns = [pa.array(np.arange(len(own), dtype=np.int32)), pa.array(own.astype(np.float64) * seen), pa.array(np.full(len(own), seen))]
-                yield pa.RecordBatch.from_arrays(columns, ["at", "value", "places"])
+                chunks = np.array_split(own.astype(np.float64) * seen, range(CHUNK, len(own), CHUNK))
+                columns = [pa.array(np.arange(len(chunks), dtype=np.int32)), pa.array(chunks), pa.array(np.full(len(chunks), seen))]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "values", "places"])
 
         return run
 
-    for nth in range(passes):
-        learned = documents.select("text").mapInArrow(one_pass(state, nth), "at int, value double, places long")
-        table = learned.groupBy("at").agg(F.sum("value").alias("value"), F.sum("places").alias("places")).toArrow()
-        if not len(table):
-            break
-        places = table["places"][0].as_py()
-        state = np.empty_like(state)
-        state[table["at"].to_numpy()] = table["value"].to_numpy() / places
-    return LanguageModel(symbols, *arrays(state)[:4], places)
+    def added(rows: pa.Table) -> pa.Table:
+        values = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).sum(axis=0)
+        return pa.table({"chunk": rows["chunk"][:1], "values": pa.array([values]), "places": [sum(rows["places"].to_pylist())]})
+
+    schema = "chunk int, values array<double>, places long"
+    part, places = F.pmod(F.xxhash64("text"), F.lit(PARTS)), 0
+    for nth, parts in enumerate(ROUNDS * passes):
+        learned = documents.select("text").where(part.isin(*parts)).mapInArrow(one_round(state, nth), schema)
+        table = learned.groupBy("chunk").applyInArrow(added, schema).toArrow().sort_by("chunk")
+        if len(table):
+            seen = table["places"][0].as_py()
+            places += seen
+            state = (table["values"].combine_chunks().flatten().to_numpy() / seen).astype(np.float32)
+    return LanguageModel(symbols, *arrays(state)[:4], places // passes)
 
 
 def score_texts(documents: DataFrame, training: Column, word_symbols: int = 256, dictionary: int = 200_000) -> DataFrame:
