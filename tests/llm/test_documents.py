@@ -13,7 +13,7 @@ from tillwise.llm.decontamination import find_contamination, remove_contaminated
 from tillwise.llm.fingerprints import containment, fingerprint, likeness, merge, sketch
 from tillwise.llm.language_model import Symbols, fit, score_texts
 from tillwise.llm.quality import fit_quality, score_quality
-from tillwise.llm.toxicity import fit_toxicity, score_toxicity
+from tillwise.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 
 DOCUMENTS = "doc_id long, text string, toxicity int, quality string"
 
@@ -38,6 +38,9 @@ def test_classifiers_on_texts_they_have_not_seen(spark):
     learned = known.where("doc_id < 200")
     graded = score_toxicity(table, fit_toxicity(table, learned)).where("doc_id BETWEEN 200 AND 299").collect()
     assert sum(r.toxicity.rejected == bool(r.doc_id % 2) for r in graded) >= 95
+    model = fit_toxicity(table, learned)
+    wanted = [tuple(r) for r in score_toxicity(table.withColumnRenamed("toxicity", "old"), model).where("NOT toxicity.rejected").drop("toxicity").collect()]
+    assert sorted(map(tuple, without_toxic(table, model).collect()), key=str) == sorted(wanted, key=str)
     scored = score_quality(table, fit_quality(table, learned))
     assert sum((r.quality >= 0.5) == (r.doc_id % 2 == 0) for r in scored.where("doc_id BETWEEN 200 AND 299").collect()) >= 95
     assert scored.count() == len(rows) and scored.where("quality IS NULL").count() == 0

@@ -26,7 +26,7 @@ from tillwise.llm.words import slices, words_and_endings
 
 ENDING = 3
 #: Contexts whose normalisation a worker keeps (12 bytes each).
-CONTEXTS = 1 << 21
+CONTEXTS = 1 << 22
 END_OF_TEXT = 1  # the hash that stands for the end of a text among the words
 
 
@@ -123,12 +123,13 @@ def word_counts(documents: DataFrame, rare: int) -> DataFrame:
     return keep(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
 
 
-def summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and the sum of the values of each."""
-    order = np.argsort(rows, kind="stable")
-    ordered = rows[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    return ordered[starts], np.add.reduceat(values[order], starts)
+def summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """For each of n rows, the sum of the values that belong to it."""
+    width = values.shape[1]
+    cells = (rows[:, None] * width + np.arange(width)).ravel()
+    out = np.zeros(n * width, np.float32)
+    np.add.at(out, cells, values.ravel())  # much faster over numbers than over rows
+    return out.reshape(n, width)
 
 
 def chance(logits: np.ndarray) -> np.ndarray:
@@ -140,42 +141,33 @@ def chance(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
-def learn(model: LanguageModel, squares: list[np.ndarray], events: np.ndarray, spread: np.ndarray, random: np.random.Generator, noise: int = 64, batch: int = 2048, rate: float = 0.3) -> None:
+def learn(model: LanguageModel, squares: list[np.ndarray], events: np.ndarray, spread: np.ndarray, random: np.random.Generator, noise: int = 64, batch: int = 4096, rate: float = 0.3) -> None:
     """One pass of noise-contrastive estimation with Adagrad over events (symbol before the
-    last, last symbol, next symbol); noise comes from the symbols' frequencies. Each step
-    changes only the rows of symbols that occur in it."""
-    inputs, mixing, outputs, bias = model.parameters()
-    log_noise, steps = np.log(spread * noise).astype(np.float32), np.cumsum(spread)
-
-    def change(nth: int, rows, slope: np.ndarray) -> None:
-        own, square = model.parameters()[nth], squares[nth]
-        slope = slope / np.float32(len(a))
-        square[rows] += slope * slope
-        own[rows] -= np.float32(rate) * slope / np.sqrt(square[rows])
+    last, last symbol, next symbol); noise comes from the symbols' frequencies."""
+    inputs, mixing, outputs, bias = params = model.parameters()
+    log_noise, steps, n = np.log(spread * noise).astype(np.float32), np.cumsum(spread), len(bias)
 
     order = random.permutation(len(events))
     for at in range(0, len(order), batch):
         a, b, c = events[order[at : at + batch]].T
         vectors = (inputs @ mixing[0])[a] + (inputs @ mixing[1])[b]
         # One set of noise symbols serves the whole batch, so its logits are one product.
-        false = np.minimum(np.searchsorted(steps, random.random(noise), "right"), len(bias) - 1)
+        false = np.minimum(np.searchsorted(steps, random.random(noise), "right"), n - 1)
         right = outputs[c]
         real = np.einsum("ij,ij->i", vectors, right) + (bias - log_noise)[c]
         other = vectors @ outputs[false].T
         other += (bias - log_noise)[false]
         real_slope, other_slope = chance(real) - np.float32(1), chance(other)
         to_vector = real_slope[:, None] * right + other_slope @ outputs[false]
-        by_a, by_b = summed(a, to_vector), summed(b, to_vector)
-        to_mixing = np.stack([inputs[rows].T @ sums for rows, sums in (by_a, by_b)])
-        rows, sums = summed(np.concatenate((by_a[0], by_b[0])), np.concatenate((by_a[1] @ mixing[0].T, by_b[1] @ mixing[1].T)))
-        change(0, rows, sums)
-        change(1, slice(None), to_mixing)
+        by_a, by_b = summed(a, to_vector, n), summed(b, to_vector, n)
         # The bias is learned as one more column of the output vectors.
-        to_outputs = np.column_stack((real_slope[:, None] * vectors, real_slope))
-        to_false = np.column_stack((other_slope.T @ vectors, other_slope.sum(axis=0)))
-        rows, sums = summed(np.concatenate((c, false)), np.concatenate((to_outputs, to_false)))
-        change(2, rows, sums[:, :-1])
-        change(3, rows, sums[:, -1])
+        to_outputs = summed(c, np.column_stack((real_slope[:, None] * vectors, real_slope)), n)
+        to_outputs += summed(false, np.column_stack((other_slope.T @ vectors, other_slope.sum(axis=0))), n)
+        slopes = by_a @ mixing[0].T + by_b @ mixing[1].T, np.stack((inputs.T @ by_a, inputs.T @ by_b)), to_outputs[:, :-1], to_outputs[:, -1]
+        for own, square, slope in zip(params, squares, slopes):
+            slope = slope / np.float32(len(a))
+            square += slope * slope
+            own -= np.float32(rate) * slope / np.sqrt(square)
 
 
 #: Values of the model's arrays that are added up together.

@@ -15,6 +15,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
 from tillwise.llm.features import DIMENSIONS, Sample, labelled_sample, linear_scores
+from tillwise.llm.links import keep
 
 
 @dataclass
@@ -123,3 +124,14 @@ def score_toxicity(documents: DataFrame, model: OrdinalModel, reject_from: float
     graded = documents.withColumn("toxicity", grade("text"))
     rejected = F.col("toxicity.chance") >= reject_from
     return graded.withColumn("toxicity", F.struct("toxicity.severity", "toxicity.chance", rejected.alias("rejected")))
+
+
+def without_toxic(documents: DataFrame, model: OrdinalModel) -> DataFrame:
+    """The documents(doc_id, text, ...) that the model does not reject, with all their columns.
+
+    Texts are judged first and by themselves, so that no task holds both the model's features
+    and whole rows to write. Rows are told apart by id and text, nulls included."""
+    text = F.xxhash64("text")
+    judged = score_toxicity(documents.select("doc_id", "text"), model).where("toxicity.rejected")
+    rejected = keep(judged.select(F.col("doc_id").alias("_rejected"), text.alias("_text")).distinct(), "rejected")
+    return documents.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")) & (text == F.col("_text")), "left_anti")
