@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import itertools
 from collections import Counter
 
 import numpy as np
 
-from tillwise.llm.pieces import decode, encode, lattice
+from tillwise.llm.pieces import Lattice, decode, encode, vocabulary
 
 SCHEMA = "doc_id long, text string, pieces string, extra int"
 
@@ -20,23 +19,35 @@ def test_all_segmentations_decode_to_the_text(spark):
         assert r.plain == (r.text or "")
         sampled = [tuple(s.ids) for s in r.pieces.samples]
         assert len(set(sampled)) == len(sampled) >= 1
-        model = lattice(None, 1.0).model
+        model = vocabulary(None, 1.0).model
         assert {model.decode(list(ids)) for ids in sampled} == {r.text or ""}
         assert all(s.log_inclusion <= 1e-9 and s.log_probability <= 1e-9 for s in r.pieces.samples)
     assert encode(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def all_ways(model, text: str) -> list[tuple[int, ...]]:
+    """Every sequence of pieces that spells the text, found by trying all."""
+    ids = {model.id_to_piece(i): i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+
+    def ways(left: str) -> list[tuple[int, ...]]:
+        starts = [n for n in range(1, len(left) + 1) if left[:n] in ids]
+        return [(ids[left[:n]], *rest) for n in starts for rest in ways(left[n:])] if left else [()]
+
+    return ways(text)
+
+
 def test_samples_follow_their_probabilities():
     """First samples are drawn by probability, and pairs as drawing without replacement has it."""
-    ways = lattice(None, 1.0)
-    pieces = np.array(ways.model.encode("then ing"), np.int64)[:2]
-    options = list(itertools.product(*[range(ways.starts[p], ways.starts[p + 1]) for p in pieces]))
-    chance = {o: ways.chance[list(o)].prod() for o in options}
-    assert abs(sum(chance.values()) - 1) < 1e-9
+    known = vocabulary(None, 1.0)
+    lattice = Lattice(known, [np.array(known.model.encode("then ing"))])
+    options = all_ways(known.model, "\u2581then\u2581ing")
+    chance = {o: np.exp(known.weight[list(o)].sum()) for o in options}
+    total = sum(chance.values())
+    chance = {o: c / total for o, c in chance.items()}
     draws = 4000
     first, pairs = Counter(), Counter()
     for i in range(draws):
-        one, two = (tuple(map(int, w)) for w, _, _ in ways.sample(pieces, 2, np.random.default_rng(i)))
+        one, two = (tuple(map(int, w)) for w, _, _ in lattice.sample(lattice.words[0], 2, np.random.default_rng(i)))
         assert one != two
         first[one] += 1
         pairs[one, two] += 1
@@ -46,6 +57,20 @@ def test_samples_follow_their_probabilities():
             if other != o:
                 expected = chance[o] * chance[other] / (1 - chance[o])
                 assert abs(pairs[o, other] / draws - expected) < 4 * np.sqrt(expected / draws) + 0.002
-    everything = ways.sample(pieces[:1], 10_000, np.random.default_rng(1))
-    assert len(everything) == ways.starts[pieces[0] + 1] - ways.starts[pieces[0]]
+    everything = lattice.sample(lattice.words[0][:1], 10_000, np.random.default_rng(1))
+    assert len(everything) == len(all_ways(known.model, "\u2581then"))
     assert all(inclusion == 0 for _, _, inclusion in everything)
+
+
+def test_every_segmentation_can_be_drawn():
+    """Also those with pieces across the plain encoding's boundaries, or with more than three
+    pieces for one of its own; each with its exact probability."""
+    known = vocabulary(None, 1.0)
+    for text in ("unhappily", "  tokenized", "xqzthe"):
+        plain = np.array(known.model.encode(text))
+        lattice = Lattice(known, [np.zeros(0, np.int32), plain, plain[:1]])
+        options = all_ways(known.model, "\u2581" + text.replace(" ", "\u2581"))
+        total = np.log(sum(np.exp(known.weight[list(o)].sum()) for o in options))
+        drawn = {tuple(map(int, ids)): log_p for ids, log_p, _ in lattice.sample(lattice.words[1], 100_000, np.random.default_rng(5))}
+        assert set(drawn) == set(options) and tuple(map(int, plain)) in drawn
+        assert all(abs(log_p - known.weight[list(o)].sum() + total) < 1e-6 for o, log_p in drawn.items())
