@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from corpus_pipeline import into_pieces
 from tillwise.llm.pieces import Lattice, decode, encode, vocabulary
 
 SCHEMA = "doc_id long, text string, pieces string, extra int"
@@ -74,3 +75,16 @@ def test_every_segmentation_can_be_drawn():
         drawn = {tuple(map(int, ids)): log_p for ids, log_p, _ in lattice.sample(lattice.words[1], 100_000, np.random.default_rng(5))}
         assert set(drawn) == set(options) and tuple(map(int, plain)) in drawn
         assert all(abs(log_p - known.weight[list(o)].sum() + total) < 1e-6 for o, log_p in drawn.items())
+
+
+def test_pipeline_samples_pieces_across_plain_ones(spark):
+    """The pipeline's last stage draws pieces that reach over a boundary of the plain encoding."""
+    docs = spark.createDataFrame([(i, "unhappily tokenized") for i in range(300)], "doc_id long, text string")
+    model, across = vocabulary(None, 1.0).model, 0
+
+    def ends(ids) -> set[int]:
+        return set(np.cumsum([len(model.id_to_piece(i)) for i in ids]).tolist())
+
+    for row in into_pieces(spark, docs, "").collect():
+        across += sum(not ends(row.ids) <= ends(sample.ids) for sample in row.samples)
+    assert across > 0
