@@ -54,3 +54,17 @@ def test_few_candidates_are_read():
             vector_tree.search(query, counted, tree, 5, _exact_key)
         read.append(counted.read / 40)
     assert read[1] < 0.1 * 100_000 and read[1] < 5 * read[0]
+
+
+def test_large_catalogue_costs_little_more():
+    """The parts that are read get smaller as fast as the candidates grow."""
+    random = np.random.default_rng(3)
+    read = []
+    for n in (10_000, 100_000):
+        vectors = random.gamma(0.3, 1, (n, 10))
+        order, tree = vector_tree.build(vectors)
+        counted = Counted(vectors[order])
+        for query in random.gamma(0.3, 1, (40, 1, 10)):
+            vector_tree.search(query, counted, tree, 5, _exact_key)
+        read.append(counted.read / 40)
+    assert read[1] < 1.3 * read[0]

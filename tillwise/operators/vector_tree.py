@@ -2,8 +2,9 @@
 
 Candidates are split into halves, again and again, along the direction in which they differ
 most. Each part knows its smallest and largest coordinates, so no candidate in it can score
-above a bound that takes one product to compute. A query goes only into parts whose bound
-reaches its k-th best score so far.
+above a bound that takes one product to compute. A batch of queries visits the large parts one
+after the other; only queries whose bound reaches their k-th best score so far go on, to the
+small parts inside whose own bound does too.
 """
 
 from __future__ import annotations
@@ -16,17 +17,21 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Candidates in the smallest parts, about.
-LEAF = 96
+LEAF = 24
+#: A large part is split so many times into halves.
+INSIDE = 3
 #: Longest candidates that every query meets first.
 LONGEST = 512
-#: Coordinates that are gathered at once, about.
-MOST_NUMBERS = 10_000_000
+#: From this share of open small parts on, a large part is scored as a whole, which is faster.
+DENSE = 0.04
+#: Numbers that are held at once, about.
+MOST_NUMBERS = 16_000_000
 
 
 def build(vectors: np.ndarray, leaf: int = LEAF) -> tuple[np.ndarray, tuple]:
-    """The order of the candidates (as given within the smallest parts), and the tree: where each
-    smallest part starts in that order (and the end), the largest and smallest coordinates of all
-    parts, level by level from the whole, and the longest candidates."""
+    """The order of the candidates (as given within the smallest parts), and the tree: that order,
+    where each smallest part starts in it (and the end), the largest and smallest coordinates of
+    the large and of the smallest parts, and the longest candidates."""
     n = len(vectors)
     depth = max(0, (n // leaf).bit_length() - 1)
     order = np.arange(n)
@@ -41,12 +46,11 @@ def build(vectors: np.ndarray, leaf: int = LEAF) -> tuple[np.ndarray, tuple]:
     for start, end in zip(starts[:-1], starts[1:]):
         order[start:end].sort()
     sorted_vectors = vectors[order]
-    levels = [(np.maximum.reduceat(sorted_vectors, starts[:-1]), np.minimum.reduceat(sorted_vectors, starts[:-1]))]
-    for _ in range(depth):
-        high, low = levels[0]
-        levels.insert(0, (np.maximum(high[::2], high[1::2]), np.minimum(low[::2], low[1::2])))
+    small = np.maximum.reduceat(sorted_vectors, starts[:-1]), np.minimum.reduceat(sorted_vectors, starts[:-1])
+    firsts = np.arange(0, 1 << depth, 1 << min(depth, INSIDE))
+    large = np.maximum.reduceat(small[0], firsts), np.minimum.reduceat(small[1], firsts)
     longest = np.argsort(-np.einsum("ij,ij->i", vectors, vectors), kind="stable")[:LONGEST]
-    return order, (starts, levels, vectors[longest])
+    return order, (order, starts, large, small, vectors[longest])
 
 
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -58,90 +62,91 @@ def search(queries: np.ndarray, vectors: np.ndarray, tree: tuple, k: int, key, t
     """Pairs (row of `queries`, row of `vectors`) that hold each query's k best candidates by
     `key`, which turns scores into integers; scores more than `tie` apart never have equal keys.
 
-    `vectors` are in the tree's order. Of a smallest part with many equal keys, only the first k
-    are returned."""
-    starts, levels, longest = tree
-    m, last = len(queries), len(levels) - 1
+    `vectors` are in the tree's order. Of equal keys, those of candidates given first are best."""
+    given, starts, large, small, longest = tree
+    m, inside = len(queries), (len(starts) - 1) // len(large[0])
+    if m > 1 and m * len(large[0]) > MOST_NUMBERS:
+        halves = [search(queries[s], vectors, tree, k, key, tie) for s in (slice(0, m // 2), slice(m // 2, m))]
+        return np.concatenate((halves[0][0], halves[1][0] + m // 2)), np.concatenate((halves[0][1], halves[1][1]))
     k = min(k, len(vectors))
     plus, minus = np.maximum(queries, 0), np.minimum(queries, 0)
     signed = bool(minus.any())
 
-    def bound(rows, level, parts):
-        high, low = levels[level]
-        most = np.einsum("ij,ij->i", plus[rows], high[parts])
-        return most + np.einsum("ij,ij->i", minus[rows], low[parts]) if signed else most
+    def bound(rows, high, low):
+        most = high @ plus[rows].T
+        return most + low @ minus[rows].T if signed else most
 
     # Sums of the same products may differ in their last digits.
-    slack = tie + 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(np.maximum(np.abs(levels[0][0]), np.abs(levels[0][1])))
-    rows, part = np.arange(m), np.zeros(m, np.int64)
+    slack = tie + 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(np.maximum(np.abs(large[0]).max(axis=0), np.abs(large[1]).max(axis=0)))
     least = np.full(m, -np.inf)
-
-    def by_part(parts):
-        order = np.argsort(parts, kind="stable")
-        cuts = np.flatnonzero(np.diff(parts[order], prepend=-1, append=-1))
-        return order, cuts
-
-    # The part that promises most gives each query a first score to beat.
-    for level in range(1, last + 1):
-        left, right = bound(rows, level, part * 2), bound(rows, level, part * 2 + 1)
-        part = part * 2 + (right > left)
-    order, cuts = by_part(part)
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        own, at = order[a:b], part[order[a]]
-        block = vectors[starts[at] : starts[at + 1]]
-        if len(block) >= k:
-            least[own] = np.partition(queries[own] @ block.T, len(block) - k, axis=1)[:, len(block) - k] - slack[own]
-
-    # So do the longest candidates, which score well with many queries.
+    # The longest candidates score well with many queries, and give them a first score to beat.
     if len(longest) >= k:
-        least = np.maximum(least, np.partition(queries @ longest.T, len(longest) - k, axis=1)[:, len(longest) - k] - slack)
-
-    parts, bounds = np.zeros(m, np.int64), np.full(m, np.inf)
-    for level in range(1, last + 1):
-        if len(rows) * 2 * queries.shape[1] > MOST_NUMBERS and m > 1:
-            halves = [search(queries[s], vectors, tree, k, key, tie) for s in (slice(0, m // 2), slice(m // 2, m))]
-            return np.concatenate((halves[0][0], halves[1][0] + m // 2)), np.concatenate((halves[0][1], halves[1][1]))
-        rows, parts = np.repeat(rows, 2), np.repeat(parts * 2, 2)
-        parts[1::2] += 1
-        bounds = bound(rows, level, parts)
-        open_ = bounds >= least[rows]
-        rows, parts, bounds = rows[open_], parts[open_], bounds[open_]
-
-    # Parts with the largest coordinates first: they raise the scores to beat for the others.
-    turn = np.empty(len(starts) - 1, np.int64)
-    by_size = np.argsort(-np.linalg.norm(levels[last][0], axis=1), kind="stable")
-    turn[by_size] = np.arange(len(turn))
-    order, cuts = by_part(turn[parts])
+        least = np.partition(queries @ longest.T, len(longest) - k, axis=1)[:, len(longest) - k] - slack
     best = np.full((m, k), -np.inf)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        pairs = order[a:b]
-        at = parts[pairs[0]]
-        own = rows[pairs]
-        own = own[bounds[pairs] >= least[own]]
+
+    def visit(own, at):
+        """Score what may be among the best of the queries `own` in a large part."""
+        parts = slice(at * inside, (at + 1) * inside)
+        open_ = bound(own, small[0][parts], small[1][parts]).T >= least[own, None]
+        some = open_.any(axis=1)
+        own, open_ = own[some], open_[some]
         if not len(own):
-            continue
-        scores = queries[own] @ vectors[starts[at] : starts[at + 1]].T
-        good = scores >= least[own, None]
-        some = np.flatnonzero(good.any(axis=1))
-        if not len(some):
-            continue
-        own, scores = own[some], scores[some]
-        good = good[some]
-        if good.sum() > 2 * k * len(own):
-            # Many ties: the first k of the part are enough, but the keys decide which.
-            block = vectors[starts[at] : starts[at + 1]]
-            pieces = np.array_split(queries[own], 1 + len(own) * block.size // MOST_NUMBERS)
-            keys = np.concatenate([key(products(piece[:, None], block[None])) for piece in pieces])
-            ranked = np.argsort(-keys, axis=1, kind="stable")
-            good = np.zeros(good.shape, bool)
-            np.put_along_axis(good, ranked[:, :k], True, axis=1)
-        i, j = np.nonzero(good)
-        found.append((own[i], starts[at] + j, scores[i, j]))
-        merged = np.concatenate((best[own], scores), axis=1)
-        merged.partition(merged.shape[1] - k, axis=1)
-        best[own] = merged[:, -k:]
-        least[own] = np.maximum(least[own], best[own].min(axis=1) - slack[own])
+            return
+        begin, end = starts[at * inside], starts[(at + 1) * inside]
+        dense = open_.mean() > DENSE
+        i, part = np.nonzero(open_)
+        sizes = np.diff(starts[at * inside : (at + 1) * inside + 1])[part]
+        if len(own) > 1 and (len(own) * (end - begin) if dense else sizes.sum() * queries.shape[1]) > MOST_NUMBERS:
+            return visit(own[: len(own) // 2], at), visit(own[len(own) // 2 :], at)
+        if dense:
+            scores = queries[own] @ vectors[begin:end].T
+            i, j = np.nonzero(scores >= least[own, None])
+            scores, j = scores[i, j], begin + j
+        else:
+            j = np.arange(sizes.sum()) + np.repeat(starts[at * inside + part] - np.cumsum(sizes) + sizes, sizes)
+            i = np.repeat(i, sizes)
+            scores = np.einsum("ij,ij->i", queries[own[i]], vectors[j])
+            good = scores >= least[own[i]]
+            i, j, scores = i[good], j[good], scores[good]
+        if not len(i):
+            return
+        if len(own) > 1 and len(i) * queries.shape[1] > MOST_NUMBERS:
+            return visit(own[: len(own) // 2], at), visit(own[len(own) // 2 :], at)
+        # No more than the k best of one part, by their keys.
+        order = np.lexsort((given[j], -key(products(queries[own[i]], vectors[j])), i))
+        i, j, scores = i[order], j[order], scores[order]
+        place = np.arange(len(i)) - np.searchsorted(i, i)
+        good = place < k
+        i, j, scores, place = i[good], j[good], scores[good], place[good]
+        found.append((own[i], j, scores))
+        rows, new = np.unique(i, return_inverse=True)
+        merged = np.full((len(rows), 2 * k), -np.inf)
+        merged[:, :k] = best[own[rows]]
+        merged[new, k + place] = scores
+        merged.partition(k, axis=1)
+        best[own[rows]] = merged[:, k:]
+        least[own[rows]] = np.maximum(least[own[rows]], merged[:, k:].min(axis=1) - slack[own[rows]])
+
+    bounds = bound(slice(None), *large)
+    # So do those of the part that promises most.
+    first, most = np.zeros(m, np.int64), bounds[0].copy()
+    for at in range(1, len(bounds)):
+        first[bounds[at] > most] = at
+        np.maximum(most, bounds[at], out=most)
+    order = np.argsort(first, kind="stable")
+    cuts = np.flatnonzero(np.diff(first[order], prepend=-1, append=-1))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        block = vectors[starts[first[order[a]] * inside] : starts[(first[order[a]] + 1) * inside]]
+        for own in np.array_split(order[a:b], 1 + (b - a) * len(block) // MOST_NUMBERS):
+            if len(block) >= k:
+                least[own] = np.maximum(least[own], np.partition(queries[own] @ block.T, len(block) - k, axis=1)[:, len(block) - k] - slack[own])
+
+    # Parts with the largest coordinates first: they raise the scores to beat for the others.
+    for at in np.argsort(-np.linalg.norm(large[0], axis=1), kind="stable"):
+        own = np.flatnonzero(bounds[at] >= least)
+        if len(own):
+            visit(own, at)
     i, j, scores = (np.concatenate(column) for column in zip(*found))
     good = scores >= least[i]
     return i[good], j[good]
