@@ -144,3 +144,10 @@ def test_approx_distinct_counts_within_five_percent(spark, data_root, dataset):
     assert approx.keys() == exact.keys()
     for name, value in exact.items():
         assert abs(approx[name] - value) <= 0.05 * value, name
+
+
+def test_ids_written_as_plain_numbers_or_otherwise(spark):
+    """A cast alone would take some of these texts, which are no ids, or not trim others."""
+    texts = {"12": 12, "-1": -1, "-0": 0, "012": 12, " 12\t": 12, "12.7": 12, "+12": None, "\x0012": None, "12.": None, "1e3": None, "": None, "9223372036854775807": 2**63 - 1, "9223372036854775808": None}
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").select("text", parse_id(F.col("text")).alias("id")).collect()
+    assert {r["text"]: r["id"] for r in rows} == {**texts, None: None}
