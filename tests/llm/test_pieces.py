@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
 from corpus_pipeline import into_pieces
-from tillwise.llm.pieces import Lattice, decode, encode, vocabulary
+from tillwise.llm.pieces import SLICE_BYTES, Lattice, decode, encode, vocabulary
 
 SCHEMA = "doc_id long, text string, pieces string, extra int"
 
@@ -88,3 +89,16 @@ def test_pipeline_samples_pieces_across_plain_ones(spark):
     for row in into_pieces(spark, docs, "").collect():
         across += sum(not ends(row.ids) <= ends(sample.ids) for sample in row.samples)
     assert across > 0
+
+
+def test_a_slice_of_different_words_takes_little_memory():
+    """Even if no word comes twice, the lattice of the text that is held at once stays small."""
+    random = np.random.default_rng(0)  # the words are made up for the test
+    text = " ".join("".join(w) for w in random.choice(list("aeioulnrst"), (SLICE_BYTES // 8, 7)))
+    known = vocabulary(None, 1.0)
+    plain = [np.array(known.model.encode(text), np.int32)]
+    tracemalloc.start()
+    Lattice(known, plain)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20
