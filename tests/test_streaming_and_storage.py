@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tillwise.operators.baskets import build_baskets
 from tillwise.operators.cleaning import clean_sales
@@ -16,6 +17,7 @@ from tillwise.operators.interactions import to_basket_lines
 from tillwise.plans.upsert import clean_sales_table, upsert_export
 from tillwise.sources.raw_sales import MissingColumnsError, read_raw_sales
 from tillwise.sources.storage import publish_table, read_published
+from tillwise.streaming import commits
 from tillwise.streaming.baskets import baskets_table, start_baskets
 from tillwise.streaming.cleaning import clean_table, rejects_table, start_cleaning
 from tillwise.streaming.commits import read_committed, write_once
@@ -169,3 +171,20 @@ def test_clean_sales_round_trip(spark, data_root, fmt):
     back = read_sales(spark, root, fmt)
     assert back.schema == clean.schema or back.dtypes == clean.dtypes
     _same(back, clean)
+
+
+def test_lines_of_many_exports_are_written_unsorted(spark, tmp_path, monkeypatch):
+    """One task has the lines of 40 exports, more than it keeps files open for."""
+    before, seen, write = spark.conf.get(commits.OPEN_FILES), [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(commits.OPEN_FILES)))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    lines = spark.range(4000, numPartitions=1).selectExpr("id", "concat('e', id % 40) AS export")
+    root = str(tmp_path / "lines")
+    assert len(commits.write_each_once(lines, root, "export")) == 40
+    assert commits.write_each_once(lines, root, "export") == []
+    assert seen and min(seen) > 0 and spark.conf.get(commits.OPEN_FILES) == before
+    assert sorted(map(tuple, commits.read_committed(spark, root, lines.schema).collect())) == sorted(map(tuple, lines.collect()))
