@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillwise.llm import repeated_text
@@ -71,3 +72,15 @@ def test_suffix_array_sorts_all_suffixes():
         for letters in (1, 2, 9):
             text = rnd.integers(1, letters + 1, n)
             assert list(suffix_array(text)) == sorted(range(n), key=lambda i: tuple(text[i:]))
+
+
+def test_a_large_batch_is_sorted_in_parts(monkeypatch):
+    """Made-up letters: 10,000 rows of 168 bytes, each text twice, 20 rows to an anchor."""
+    rnd, n, sizes, sort = np.random.default_rng(1), 10_000, [], repeated_text.suffix_array
+    texts = [bytes(rnd.integers(97, 123, 168, dtype=np.uint8)) for _ in range(n // 2)]
+    columns = [np.arange(n) // 20, np.arange(n), np.zeros(n, np.int32), np.zeros(n, np.int64), [t for t in texts for _ in range(2)]]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "_doc", "_nth", "first", "bytes"])
+    monkeypatch.setattr(repeated_text, "suffix_array", lambda data: sizes.append(len(data)) or sort(data))
+    found = pa.Table.from_batches(repeated_text.repeated_runs(100)([batch])).to_pylist()
+    assert max(sizes) <= repeated_text.SORTED_BYTES * 5 / 4
+    assert sorted((r["_doc"], r["first"], r["count"]) for r in found) == [(i, 0, 69) for i in range(1, n, 2)]
