@@ -68,3 +68,17 @@ def test_large_catalogue_costs_little_more():
             vector_tree.search(query, counted, tree, 5, _exact_key)
         read.append(counted.read / 40)
     assert read[1] < 1.3 * read[0]
+
+
+def test_short_candidates_are_not_read():
+    """Without outliers, the best candidates are still among the longest ones."""
+    random = np.random.default_rng(4)
+    read = []
+    for n in (20_000, 200_000):
+        vectors = random.exponential(0.3, (n, 10)) * (random.random((n, 10)) > 0.36)
+        order, tree = vector_tree.build(vectors)
+        counted = Counted(vectors[order])
+        for query in random.exponential(0.3, (40, 1, 10)):
+            vector_tree.search(query, counted, tree, 5, _exact_key)
+        read.append(counted.read / 40)
+    assert read[1] < 1.3 * read[0], read

@@ -1,7 +1,11 @@
 """Exact search for the largest dot products, without scoring every candidate.
 
-Candidates are split into halves, again and again, along the direction in which they differ
-most. Each part knows its smallest and largest coordinates, so no candidate in it can score
+Candidates are dealt into shells by their length, the longest first, as no candidate can score
+above its own length times the query's. A query that has k good scores from one shell mostly needs
+none of the shorter ones, however many there are.
+
+Within a shell, candidates are split into halves, again and again, along the direction in which they
+differ most. Each part knows its smallest and largest coordinates, so no candidate in it can score
 above a bound that takes one product to compute. A batch of queries visits the large parts one
 after the other; only queries whose bound reaches their k-th best score so far go on, to the
 small parts inside whose own bound does too.
@@ -20,6 +24,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAF = 24
 #: A large part is split so many times into halves.
 INSIDE = 3
+#: Candidates in the first shell; each further one has so many times as many.
+SHELL, GROWTH = 4096, 4
+#: Candidates whose lengths differ by less than this share are not dealt into shells.
+ALIKE = 0.1
 #: Longest candidates that every query meets first.
 LONGEST = 512
 #: From this share of open small parts on, a large part is scored as a whole, which is faster.
@@ -28,10 +36,10 @@ DENSE = 0.04
 MOST_NUMBERS = 16_000_000
 
 
-def build(vectors: np.ndarray, leaf: int = LEAF) -> tuple[np.ndarray, tuple]:
-    """The order of the candidates (as given within the smallest parts), and the tree: that order,
-    where each smallest part starts in it (and the end), the largest and smallest coordinates of
-    the large and of the smallest parts, and the longest candidates."""
+def halves(vectors: np.ndarray, leaf: int) -> tuple[np.ndarray, np.ndarray, tuple, tuple]:
+    """The order of one shell's candidates (as given within the smallest parts), where each smallest
+    part starts in it (and the end), and the largest and smallest coordinates of the large and of
+    the smallest parts."""
     n = len(vectors)
     depth = max(0, (n // leaf).bit_length() - 1)
     order = np.arange(n)
@@ -49,8 +57,26 @@ def build(vectors: np.ndarray, leaf: int = LEAF) -> tuple[np.ndarray, tuple]:
     small = np.maximum.reduceat(sorted_vectors, starts[:-1]), np.minimum.reduceat(sorted_vectors, starts[:-1])
     firsts = np.arange(0, 1 << depth, 1 << min(depth, INSIDE))
     large = np.maximum.reduceat(small[0], firsts), np.minimum.reduceat(small[1], firsts)
-    longest = np.argsort(-np.einsum("ij,ij->i", vectors, vectors), kind="stable")[:LONGEST]
-    return order, (order, starts, large, small, vectors[longest])
+    return order, starts, large, small
+
+
+def build(vectors: np.ndarray, leaf: int = LEAF) -> tuple[np.ndarray, tuple]:
+    """The order of the candidates, and the tree: that order, the shells (the length of the longest
+    candidate in each, and its parts), and the longest candidates."""
+    n = len(vectors)
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    by_length = np.argsort(-lengths, kind="stable")
+    edges = [0, n]
+    if lengths[by_length[-1]] < (1 - ALIKE) * lengths[by_length[0]]:
+        while edges[-2] + SHELL * GROWTH ** (len(edges) - 2) < n:
+            edges.insert(-1, edges[-2] + SHELL * GROWTH ** (len(edges) - 2))
+    order, shells = np.empty(n, np.int64), []
+    for start, end in zip(edges[:-1], edges[1:]):
+        own = np.sort(by_length[start:end])
+        inner, starts, large, small = halves(vectors[own], leaf)
+        order[start:end] = own[inner]
+        shells.append((lengths[by_length[start]], start + starts, large, small))
+    return order, (order, shells, vectors[by_length[:LONGEST]])
 
 
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -63,9 +89,9 @@ def search(queries: np.ndarray, vectors: np.ndarray, tree: tuple, k: int, key, t
     `key`, which turns scores into integers; scores more than `tie` apart never have equal keys.
 
     `vectors` are in the tree's order. Of equal keys, those of candidates given first are best."""
-    given, starts, large, small, longest = tree
-    m, inside = len(queries), (len(starts) - 1) // len(large[0])
-    if m > 1 and m * len(large[0]) > MOST_NUMBERS:
+    given, shells, longest = tree
+    m = len(queries)
+    if m > 1 and m * len(shells[0][2][0]) > MOST_NUMBERS:
         halves = [search(queries[s], vectors, tree, k, key, tie) for s in (slice(0, m // 2), slice(m // 2, m))]
         return np.concatenate((halves[0][0], halves[1][0] + m // 2)), np.concatenate((halves[0][1], halves[1][1]))
     k = min(k, len(vectors))
@@ -77,7 +103,8 @@ def search(queries: np.ndarray, vectors: np.ndarray, tree: tuple, k: int, key, t
         return most + low @ minus[rows].T if signed else most
 
     # Sums of the same products may differ in their last digits.
-    slack = tie + 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(np.maximum(np.abs(large[0]).max(axis=0), np.abs(large[1]).max(axis=0)))
+    lengths = np.linalg.norm(queries, axis=1)
+    slack = tie + 1e-12 * lengths * shells[0][0]
     least = np.full(m, -np.inf)
     # The longest candidates score well with many queries, and give them a first score to beat.
     if len(longest) >= k:
@@ -85,7 +112,7 @@ def search(queries: np.ndarray, vectors: np.ndarray, tree: tuple, k: int, key, t
     best = np.full((m, k), -np.inf)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
 
-    def visit(own, at):
+    def visit(own, at, starts, small, inside):
         """Score what may be among the best of the queries `own` in a large part."""
         parts = slice(at * inside, (at + 1) * inside)
         open_ = bound(own, small[0][parts], small[1][parts]).T >= least[own, None]
@@ -98,7 +125,7 @@ def search(queries: np.ndarray, vectors: np.ndarray, tree: tuple, k: int, key, t
         i, part = np.nonzero(open_)
         sizes = np.diff(starts[at * inside : (at + 1) * inside + 1])[part]
         if len(own) > 1 and (len(own) * (end - begin) if dense else sizes.sum() * queries.shape[1]) > MOST_NUMBERS:
-            return visit(own[: len(own) // 2], at), visit(own[len(own) // 2 :], at)
+            return [visit(half, at, starts, small, inside) for half in (own[: len(own) // 2], own[len(own) // 2 :])]
         if dense:
             scores = queries[own] @ vectors[begin:end].T
             i, j = np.nonzero(scores >= least[own, None])
@@ -112,7 +139,7 @@ def search(queries: np.ndarray, vectors: np.ndarray, tree: tuple, k: int, key, t
         if not len(i):
             return
         if len(own) > 1 and len(i) * queries.shape[1] > MOST_NUMBERS:
-            return visit(own[: len(own) // 2], at), visit(own[len(own) // 2 :], at)
+            return [visit(half, at, starts, small, inside) for half in (own[: len(own) // 2], own[len(own) // 2 :])]
         # No more than the k best of one part, by their keys.
         order = np.lexsort((given[j], -key(products(queries[own[i]], vectors[j])), i))
         i, j, scores = i[order], j[order], scores[order]
@@ -128,25 +155,32 @@ def search(queries: np.ndarray, vectors: np.ndarray, tree: tuple, k: int, key, t
         best[own[rows]] = merged[:, k:]
         least[own[rows]] = np.maximum(least[own[rows]], merged[:, k:].min(axis=1) - slack[own[rows]])
 
-    bounds = bound(slice(None), *large)
-    # So do those of the part that promises most.
-    first, most = np.zeros(m, np.int64), bounds[0].copy()
-    for at in range(1, len(bounds)):
-        first[bounds[at] > most] = at
-        np.maximum(most, bounds[at], out=most)
-    order = np.argsort(first, kind="stable")
-    cuts = np.flatnonzero(np.diff(first[order], prepend=-1, append=-1))
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        block = vectors[starts[first[order[a]] * inside] : starts[(first[order[a]] + 1) * inside]]
-        for own in np.array_split(order[a:b], 1 + (b - a) * len(block) // MOST_NUMBERS):
-            if len(block) >= k:
-                least[own] = np.maximum(least[own], np.partition(queries[own] @ block.T, len(block) - k, axis=1)[:, len(block) - k] - slack[own])
-
-    # Parts with the largest coordinates first: they raise the scores to beat for the others.
-    for at in np.argsort(-np.linalg.norm(large[0], axis=1), kind="stable"):
-        own = np.flatnonzero(bounds[at] >= least)
-        if len(own):
-            visit(own, at)
+    def promising(bounds, starts, inside):
+        """Raise the score to beat of each query by the part of the first shell that promises most."""
+        first, most = np.zeros(m, np.int64), bounds[0].copy()
+        for at in range(1, len(bounds)):
+            first[bounds[at] > most] = at
+            np.maximum(most, bounds[at], out=most)
+        order = np.argsort(first, kind="stable")
+        cuts = np.flatnonzero(np.diff(first[order], prepend=-1, append=-1))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            block = vectors[starts[first[order[a]] * inside] : starts[(first[order[a]] + 1) * inside]]
+            for own in np.array_split(order[a:b], 1 + (b - a) * len(block) // MOST_NUMBERS):
+                if len(block) >= k:
+                    least[own] = np.maximum(least[own], np.partition(queries[own] @ block.T, len(block) - k, axis=1)[:, len(block) - k] - slack[own])
+
+    for nth, (reach, starts, large, small) in enumerate(shells):
+        inside = (len(starts) - 1) // len(large[0])
+        going = np.flatnonzero(lengths * reach >= least) if nth else np.arange(m)
+        for asking in np.array_split(going, max(1, -(-len(going) * len(large[0]) // MOST_NUMBERS))):
+            bounds = bound(asking, *large)
+            if not nth:
+                promising(bounds, starts, inside)
+            # Parts with the largest coordinates first: they raise the scores to beat for the others.
+            for at in np.argsort(-np.linalg.norm(large[0], axis=1), kind="stable") if len(asking) else ():
+                own = asking[bounds[at] >= least[asking]]
+                if len(own):
+                    visit(own, at, starts, small, inside)
     i, j, scores = (np.concatenate(column) for column in zip(*found))
     good = scores >= least[i]
     return i[good], j[good]
