@@ -14,7 +14,7 @@ from tillwise.llm.decontamination import remove_contaminated
 from tillwise.llm.jaccard_join import one_of_each_group
 from tillwise.llm.links import keep
 from tillwise.llm.pieces import encode
-from tillwise.llm.repeated_text import cut_repeats, text_outside
+from tillwise.llm.repeated_text import cut_repeats
 from tillwise.llm.toxicity import fit_toxicity, without_toxic
 
 
@@ -33,9 +33,8 @@ def drop_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     A character cut in two goes as well. Documents of which nothing is left are dropped;
     those that were empty before stay as they are."""
-    cut = cut_repeats(docs)
-    left = F.when(F.size("cut.removed") > 0, text_outside("text", "cut.removed")).otherwise(F.col("text"))
-    changed = cut.withColumn("text", left).where(F.expr("size(cut.removed) = 0 OR text <> ''"))
+    cut = cut_repeats(docs, as_text=True)
+    changed = cut.withColumn("text", F.col("cut.kept")).where(F.expr("size(cut.removed) = 0 OR text <> ''"))
     if "n_chars" in docs.columns:
         length = F.when(F.size("cut.removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
         changed = changed.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyspark.sql.functions as F
 import pyarrow as pa
 import pytest
 
@@ -84,3 +85,13 @@ def test_a_large_batch_is_sorted_in_parts(monkeypatch):
     found = pa.Table.from_batches(repeated_text.repeated_runs(100)([batch])).to_pylist()
     assert max(sizes) <= repeated_text.SORTED_BYTES * 5 / 4
     assert sorted((r["_doc"], r["first"], r["count"]) for r in found) == [(i, 0, 69) for i in range(1, n, 2)]
+
+
+def test_texts_are_cut_once_for_a_filter_and_a_column(spark):
+    """Made-up texts; the second cut falls within a character, which goes as well."""
+    shared = "".join(random.Random(7).choices("abcdefghij", k=100))
+    rows = [(1, shared + "\u00e9"), (2, shared + "\u00e8 left"), (3, shared), (4, None)]
+    cut = cut_repeats(spark.createDataFrame(rows, "doc_id long, text string"), as_text=True)
+    left = cut.withColumn("text", F.col("cut.kept")).where("size(cut.removed) = 0 OR text <> ''").select("doc_id", "text", F.size("cut.removed").alias("cuts"))
+    assert {r.doc_id: (r.text, r.cuts) for r in left.collect()} == {1: (rows[0][1], 0), 2: (" left", 1), 4: ("", 0)}
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
