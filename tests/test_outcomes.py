@@ -155,6 +155,23 @@ def test_rules_of_all_frequent_sets(spark):
     assert cooccurrence.basket_rules(spark.createDataFrame([], "products array<long>")).count() == 0
 
 
+def test_rules_are_searched_among_frequent_products_only(spark):
+    baskets = [[1, 2, 100 + n] for n in range(4)] + [[1, 3], [1, 200], [2], [3, 300], [], [400, 401]]
+    sets = spark.createDataFrame([(b,) for b in baskets], "products array<long>")
+    frequent = {r.product_id: r.baskets for r in cooccurrence.frequent_products(sets, 2).collect()}
+    assert frequent == {1: 6, 2: 5, 3: 2}
+    assert sorted(r.products for r in cooccurrence.shared_products(sets, list(frequent)).collect()) == [[1, 2]] * 4 + [[1, 3]]
+    # Of ten baskets, two make a set frequent; those of one frequent product count as well.
+    found = {tuple(r) for r in cooccurrence.basket_rules(sets, one_in=5).collect()}
+    assert found == {("1", 2, 4, 4 / 6, 4 / 6 / (5 / 10)), ("2", 1, 4, 4 / 5, 4 / 5 / (6 / 10))}
+
+
+def test_no_rules_where_no_products_are_frequent_together(spark):
+    for baskets in ([[1], [1], [2]], [[1, 2], [1, 3], [2, 3]], [[], None]):
+        sets = spark.createDataFrame([(b,) for b in baskets], "products array<long>")
+        assert cooccurrence.basket_rules(sets, one_in=2).count() == 0
+
+
 def test_new_customers_factors_are_the_least_of_all(spark):
     """Against every choice of the factors that are not 0."""
     rnd = np.random.default_rng(4)
