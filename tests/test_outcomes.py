@@ -83,6 +83,16 @@ def test_quality_from_pairs_equals_quality_from_lists(spark):
     assert [r.value for r in none.collect()] == [None] * 3
 
 
+def test_hits_of_repeated_and_missing_items(spark):
+    recs = [(1, 1, 10), (1, 2, 11), (1, 3, 10), (2, 1, 10), (3, 1, 10), (4, 1, 12), (4, 1, 13)]
+    bought = [(1, 10), (1, 10), (1, 12), (1, None), (2, 11), (4, 12), (4, 13), (5, 10), (None, 10)]
+    hits = metrics.list_hits(spark.createDataFrame(recs, "user_id long, rank int, item_id long"), spark.createDataFrame(bought, "user_id long, item_id long"))
+    assert sorted(map(tuple, hits.collect())) == [(1, [3], 3), (2, [], 1), (4, [1, 1], 2)]
+    # Recommendations meet purchases as one list for each customer, not as rows among them.
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and "Union" not in plan
+
+
 def made_up_interactions(spark):
     """Thirty weeks of purchases by customers who mostly stay with their own products."""
     rnd = random.Random(12)
